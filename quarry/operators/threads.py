@@ -150,8 +150,10 @@ def tag_score_summary(postings: DataFrame, vocab: Vocabulary, spark=None) -> Dat
     q = _questions(postings, "tag").select("id", vocab.pos_of(F.col("tag")).alias("pos")) \
         .where(F.col("pos").isNotNull())
     best = best_answer_by_parent(postings)
+    # greatest() skips nulls, so unanswered questions must stay null explicitly.
     joined = q.join(best, q["id"] == best["parent_id"], "left").select(
-        "pos", F.greatest(F.col("max_answer_score"), F.lit(0)).alias("high"))
+        "pos", F.when(F.col("max_answer_score").isNotNull(),
+                      F.greatest(F.col("max_answer_score"), F.lit(0))).alias("high"))
     per_pos = joined.groupBy("pos").agg(
         F.count(F.lit(1)).alias("n_questions"),
         F.count("high").alias("n_answered"),
