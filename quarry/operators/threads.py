@@ -2,7 +2,9 @@
 
 A question is a post_type 1 post; its answers are the post_type 2 posts
 whose parent_id equals its id. Rows with the same id are identical repeats
-and count once.
+and count once; since repeats are whole-row copies, de-duplication is a
+``distinct`` over the columns needed, which Spark runs as a hash aggregate
+(a ``first`` per string column would force a sort-based aggregate).
 
 Design for skew: one question may hold a large share of all answers.
 Per-question results aggregate answers by parent_id before any join (Spark
@@ -23,24 +25,26 @@ ANSWER = 2
 
 
 def dedupe_postings(postings: DataFrame) -> DataFrame:
-    """One row per id (repeats of an id are identical rows)."""
-    return postings.dropDuplicates(["id"])
+    """One row per id: the set of distinct rows (repeats of an id are identical rows)."""
+    return postings.distinct()
 
 
 def filter_questions(postings: DataFrame) -> DataFrame:
     """Question posts, one row per id, all columns unchanged."""
-    return postings.where(F.col("post_type") == QUESTION).dropDuplicates(["id"])
+    return postings.where(F.col("post_type") == QUESTION).distinct()
 
 
 def filter_answers(postings: DataFrame) -> DataFrame:
     """Answer posts that name a parent, one row per id, whether or not the parent exists."""
     return (postings.where((F.col("post_type") == ANSWER) & F.col("parent_id").isNotNull())
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def _questions(postings: DataFrame, *cols: str) -> DataFrame:
-    return (postings.where(F.col("post_type") == QUESTION)
-            .select("id", *cols).dropDuplicates(["id"]))
+    # Hash-partitioned by id first, so the de-duplication needs no sort and
+    # joins on the question id reuse this partitioning without another shuffle.
+    return (postings.where(F.col("post_type") == QUESTION).select("id", *cols)
+            .repartition("id").distinct())
 
 
 def _answers(postings: DataFrame) -> DataFrame:

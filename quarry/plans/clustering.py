@@ -14,7 +14,7 @@ from quarry.operators import clustering as cl
 from quarry.operators import threads
 from quarry.plans import jobs
 from quarry.sources.storage import run_folder
-from quarry.sources.tables import Vocabulary, read_table, read_vocabulary
+from quarry.sources.tables import Vocabulary, read_table, read_vocabulary, spread_rows
 
 
 def _points(spark: SparkSession, root: str) -> tuple[DataFrame, Vocabulary]:
@@ -139,7 +139,7 @@ def approx_cluster_median(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_postings(spark: SparkSession, root: str) -> DataFrame:
     """Whole job from raw posting lines to the cluster summary."""
-    lines = read_table(spark, root, "posting_lines").select("line")
+    lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
     run = jobs.cluster_postings_job(spark, lines, read_vocabulary(spark, root),
                                     run_folder(spark, "cluster_postings"))
     return run.summary
@@ -147,7 +147,7 @@ def cluster_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_postings_literal(spark: SparkSession, root: str) -> DataFrame:
     """The clustering job with own scores, unmoving centres and whole-number shares."""
-    lines = read_table(spark, root, "posting_lines").select("line")
+    lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
     run = jobs.cluster_postings_job(spark, lines, read_vocabulary(spark, root),
                                     run_folder(spark, "cluster_postings_literal"), literal=True)
     return run.summary

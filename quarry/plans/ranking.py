@@ -12,13 +12,13 @@ from quarry.operators import mentions
 from quarry.plans import jobs
 from quarry.sources.dumps import ingest_articles as ingest_article_dump
 from quarry.sources.storage import run_folder
-from quarry.sources.tables import read_table, read_vocabulary
+from quarry.sources.tables import read_table, read_vocabulary, spread_rows
 
 DEFAULT_TERM = "Java"
 
 
 def _articles(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "articles").select("title", "text")
+    return spread_rows(read_table(spark, root, "articles").select("title", "text"))
 
 
 def filter_mentions(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -88,13 +88,13 @@ def term_token_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
     """Parse ``article_dump`` into articles; bad lines go to a quarantine table."""
-    dump = read_table(spark, root, "article_dump").select("line")
+    dump = spread_rows(read_table(spark, root, "article_dump").select("line"))
     return ingest_article_dump(spark, dump, run_folder(spark, "ingest_articles")).rows
 
 
 def rank_terms_job(spark: SparkSession, root: str) -> DataFrame:
     """Parse ``article_dump`` (quarantining bad lines) and rank every vocabulary term."""
-    dump = read_table(spark, root, "article_dump").select("line")
+    dump = spread_rows(read_table(spark, root, "article_dump").select("line"))
     ranking, _ = jobs.rank_terms_job(spark, dump, read_vocabulary(spark, root),
                                      run_folder(spark, "rank_terms_job"))
     return ranking

@@ -12,7 +12,7 @@ from quarry.operators import stats, threads
 from quarry.operators.clustering import DEFAULT_SPREAD
 from quarry.sources.dumps import ingest_postings as ingest_posting_lines
 from quarry.sources.storage import run_folder
-from quarry.sources.tables import read_table, read_vocabulary
+from quarry.sources.tables import read_table, read_vocabulary, spread_rows
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:
@@ -108,5 +108,5 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_postings(spark: SparkSession, root: str) -> DataFrame:
     """Typed postings parsed from ``posting_lines``; bad lines are quarantined."""
-    lines = read_table(spark, root, "posting_lines").select("line")
+    lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
     return ingest_posting_lines(spark, lines, run_folder(spark, "ingest_postings")).rows
