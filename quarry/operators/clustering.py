@@ -43,31 +43,36 @@ def sample_stratified(points: DataFrame, vocab: Vocabulary, n: int = 3, seed: in
 
     Planned as a per-group limit that Spark applies inside each task before
     the shuffle, so a language holding most points ships only n rows per
-    task. Raises ``SampleTooSmall`` when a vocabulary language has fewer
-    than n points.
+    task. The at most n rows per language are checked on the driver and
+    returned as a small table. Raises ``SampleTooSmall`` when a vocabulary
+    language has fewer than n points.
     """
     w = Window.partitionBy("x").orderBy("_h", "id")
     picked = (_hash_order(points, seed)
               .withColumn("rank", F.row_number().over(w))
               .where(F.col("rank") <= n)
               .select("id", "x", "y", F.col("rank").cast("int")))
-    ensure_checkpoint_dir(points.sparkSession)
-    picked = picked.checkpoint(eager=True)
-    counts = {r.x: r.c for r in picked.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect()}
+    rows = picked.collect()
+    counts: dict[int, int] = {}
+    for r in rows:
+        counts[r.x] = counts.get(r.x, 0) + 1
     short = [t for p, t in vocab.entries if counts.get(p * spread, 0) < n]
     if short:
         raise SampleTooSmall(f"fewer than {n} points for: {', '.join(short)}")
-    return picked
+    return points.sparkSession.createDataFrame(
+        sorted((r.id, r.x, r.y, r.rank) for r in rows), "id bigint, x bigint, y bigint, rank int")
 
 
 def sample_uniform(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    """(id, x, y, rank): the k points with the smallest seeded hash overall, ties by id."""
-    top = _hash_order(points, seed).orderBy("_h", "id").limit(k)
-    rows = top.select("id", "x", "y", "_h").collect()
+    """(id, x, y, rank): the k points with the smallest seeded hash overall, ties by id.
+
+    A top-k: each task keeps its k smallest, one task merges them.
+    """
+    rows = _hash_order(points, seed).orderBy("_h", "id").limit(k).select("id", "x", "y").collect()
     if len(rows) < k:
         raise SampleTooSmall(f"only {len(rows)} points, {k} requested")
-    w = Window.orderBy("_h", "id")
-    return top.select("id", "x", "y", F.row_number().over(w).cast("int").alias("rank"))
+    return points.sparkSession.createDataFrame(
+        [(r.id, r.x, r.y, i) for i, r in enumerate(rows, start=1)], "id bigint, x bigint, y bigint, rank int")
 
 
 def seed_centres(points: DataFrame, vocab: Vocabulary, k: int = DEFAULT_K,
@@ -87,10 +92,22 @@ def seed_centres(points: DataFrame, vocab: Vocabulary, k: int = DEFAULT_K,
     else:
         picked = sample_uniform(points, k, seed)
         order = Window.orderBy("rank")
+    # At most k rows, so a single ordered window is cheap.
     return picked.select((F.row_number().over(order) - 1).cast("int").alias("cluster_id"),
                          "id", "x", "y")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where several steps read the same derived table, so the joins
+    behind it run once and a lost executor does not send the work back to
+    the raw input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def centres_of(seeds: DataFrame) -> list[tuple[int, int]]:
     """Driver-side list of (x, y) by cluster_id from a k-row centres table."""
     rows = seeds.select("cluster_id", "x", "y").orderBy("cluster_id").collect()

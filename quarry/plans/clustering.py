@@ -18,10 +18,11 @@ from quarry.sources.tables import Vocabulary, read_table, read_vocabulary, sprea
 
 
 def _points(spark: SparkSession, root: str) -> tuple[DataFrame, Vocabulary]:
+    """Points, materialised once: seeding, k-means and summaries all read them."""
     vocab = read_vocabulary(spark, root)
     postings = read_table(spark, root, "postings").select(
         "post_type", "id", "parent_id", "score", "tag")
-    return threads.post_vectors(postings, vocab), vocab
+    return cl.materialize(threads.post_vectors(postings, vocab)), vocab
 
 
 def _seeds(spark: SparkSession, root: str) -> tuple[DataFrame, Vocabulary, list[tuple]]:

@@ -78,7 +78,8 @@ def cluster_postings_job(spark: SparkSession, posting_lines: DataFrame, vocab: V
     """
     ingested = ingest_postings(spark, posting_lines, folder, mode)
     postings = threads.dedupe_postings(ingested.rows)
-    points = threads.post_vectors(postings, vocab, spread, "score" if literal else "high_score")
+    points = cl.materialize(
+        threads.post_vectors(postings, vocab, spread, "score" if literal else "high_score"))
     seeds = cl.centres_of(cl.seed_centres(points, vocab, k, spread, seed))
     weighted = cl.weighted_points(points)
     result = cl.kmeans(weighted, seeds, update=not literal)
