@@ -235,3 +235,29 @@ def post_vectors(postings: DataFrame, vocab: Vocabulary, spread: int = 50_000,
             .where(F.col("pos").isNotNull())
             .select("id", (F.col("pos").cast("bigint") * F.lit(spread)).alias("x"),
                     F.col("y").cast("bigint")))
+
+
+def tag_variants(postings: DataFrame, vocab: Vocabulary, spark=None) -> DataFrame:
+    """Per vocabulary term: questions tagged with it exactly, and those that differ only in case or spaces.
+
+    Exact matching (``encode_tags``) drops the variants ('java', ' Python');
+    this report shows how many questions that costs per language.
+    """
+    q = _questions(postings, "tag").where(F.col("tag").isNotNull())
+    folded = F.lower(F.trim(F.col("tag")))
+    lowered: dict[str, int] = {}
+    for pos, term in vocab.entries:
+        lowered.setdefault(term.strip().lower(), pos)
+    pairs = []
+    for key, pos in lowered.items():
+        pairs += [F.lit(key), F.lit(pos)]
+    folded_pos = F.try_element_at(F.create_map(*pairs), folded) if pairs else F.lit(None).cast("int")
+    per_pos = (q.select(vocab.pos_of(F.col("tag")).alias("exact_pos"), folded_pos.alias("pos"))
+               .where(F.col("pos").isNotNull())
+               .groupBy("pos")
+               .agg(F.count_if(F.col("exact_pos") == F.col("pos")).alias("n_exact"),
+                    F.count_if(F.col("exact_pos").isNull()).alias("n_variant")))
+    session = spark or postings.sparkSession
+    return (F.broadcast(vocab.frame(session)).join(per_pos, "pos", "left")
+            .select("term", F.coalesce("n_exact", F.lit(0)).cast("bigint").alias("n_exact"),
+                    F.coalesce("n_variant", F.lit(0)).cast("bigint").alias("n_variant")))

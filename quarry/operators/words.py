@@ -73,6 +73,17 @@ def word_count(lines: DataFrame, separators: str = SPACE,
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def first_deliveries(lines: DataFrame, file_col: str = "file_name",
+                     landed_col: str = "landed_at") -> DataFrame:
+    """Lines of the first delivery of each file; later re-deliveries of a name are dropped.
+
+    The earliest landing time per file name is a small aggregate (one row per
+    file), joined back to the lines on (file name, landing time).
+    """
+    first = lines.groupBy(file_col).agg(F.min(landed_col).alias(landed_col))
+    return lines.join(first, [file_col, landed_col], "left_semi")
+
+
 def top_words(counts: DataFrame, k: int = 10, with_rank: bool = True) -> DataFrame:
     """The ``k`` most frequent words, ties by the smaller word in code point order.
 

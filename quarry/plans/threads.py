@@ -7,6 +7,7 @@ the result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import stats, threads
 from quarry.operators.clustering import DEFAULT_SPREAD
@@ -110,3 +111,15 @@ def ingest_postings(spark: SparkSession, root: str) -> DataFrame:
     """Typed postings parsed from ``posting_lines``; bad lines are quarantined."""
     lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
     return ingest_posting_lines(spark, lines, run_folder(spark, "ingest_postings")).rows
+
+
+def tag_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Per vocabulary term: exactly tagged questions and case or space variants."""
+    return threads.tag_variants(_postings(spark, root), read_vocabulary(spark, root), spark)
+
+
+def posting_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """(reason, n_lines): why posting lines were set aside, from one ingest run."""
+    lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
+    quarantine = ingest_posting_lines(spark, lines, run_folder(spark, "posting_quarantine")).quarantine
+    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -73,3 +73,8 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole job: count words, write all counts as text (replacing), return the top ten."""
     lines = spread_rows(jobs.read_lines(spark, table_path(root, "corpus_lines"), "parquet", "value"))
     return jobs.word_count_job(spark, lines, run_folder(spark, "word_count_job"), mode="overwrite")
+
+
+def word_count_first_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """(word, n) counting each file once: re-delivered copies of a file are ignored."""
+    return words.word_count(words.first_deliveries(_lines(spark, root)).select("value"))
