@@ -96,14 +96,18 @@ def top_words(counts: DataFrame, k: int = 10, with_rank: bool = True) -> DataFra
     return top.select("word", "n", F.row_number().over(order).cast("int").alias("rank"))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005, value_col: str = "value") -> DataFrame:
-    """One row: HyperLogLog++ estimate of the number of distinct kept words.
-
-    Memory per task is fixed by ``rsd`` (relative standard deviation), not
-    by the number of words.
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16, value_col: str = "value") -> DataFrame:
+    """One row: HyperLogLog estimate of the number of distinct kept words.
+
+    Each task builds a sketch of 2**lg_config_k registers (relative standard
+    error about 1.04 / 2**(lg_config_k / 2), 0.4% at the default) and the
+    sketches merge; memory does not grow with the number of words. The
+    sketch is one binary buffer, so the aggregate stays cheap to compile
+    even with many registers.
     """
     return words(lines, value_col=value_col).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("double")
+        .alias("n_distinct_estimate"))
 
 
 def approx_top_words(lines: DataFrame, k: int = 10, max_items_tracked: int = 10_000,
