@@ -37,7 +37,10 @@ def with_mentions(articles: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def mention_pairs(articles: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] = ("title",)) -> DataFrame:
     """One row per article row and term it mentions: ``term`` plus the ``keep`` columns."""
-    return with_mentions(articles, vocab).select(*keep, F.explode("terms").alias("term"))
+    # The outer form avoids an inferred size filter that would repeat the
+    # split of every text; articles without mentions give a null term, dropped here.
+    return (with_mentions(articles, vocab).select(*keep, F.explode_outer("terms").alias("term"))
+            .where(F.col("term").isNotNull()))
 
 
 def join_articles_terms(articles: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -161,9 +164,9 @@ def term_cooccurrence(articles: DataFrame, vocab: Vocabulary) -> DataFrame:
     vocab.require_search_terms()
     positions = F.array_sort(F.transform(
         terms_mentioned(F.col("text"), vocab.distinct_terms), lambda t: vocab.pos_of(t)))
-    sets = (articles.select(positions.alias("ps"))
-            .where(F.size("ps") >= 2)
-            .groupBy("ps").agg(F.count(F.lit(1)).alias("n")))
+    # No filter on the set size: it would be pushed down and split every
+    # text a second time; sets of fewer than two terms simply yield no pairs.
+    sets = articles.select(positions.alias("ps")).groupBy("ps").agg(F.count(F.lit(1)).alias("n"))
     pairs = F.flatten(F.transform(
         F.col("ps"),
         lambda a, i: F.transform(F.slice(F.col("ps"), i + 2, F.size("ps")),
@@ -186,13 +189,12 @@ def term_token_frequency(spark: SparkSession, articles: DataFrame, vocab: Vocabu
     terms = F.array(*[F.lit(t) for t in vocab.terms])
     matched = F.filter(space_tokens(F.col("text")), lambda p: F.array_contains(terms, p))
     per_article = (articles.select(matched.alias("m"))
-                   .where(F.size("m") > 0)
-                   .select(F.explode(F.array_distinct("m")).alias("term"), "m")
+                   .select(F.explode_outer(F.array_distinct("m")).alias("term"), "m")
+                   .where(F.col("term").isNotNull())
                    .select("term", F.size(F.filter("m", lambda p: p == F.col("term"))).alias("k")))
     counts = per_article.groupBy("term").agg(F.sum("k").alias("n_tokens"),
                                              F.count(F.lit(1)).alias("n_articles"))
     return (F.broadcast(vocab.frame(spark)).join(counts, "term", "left")
-            .orderBy("pos")
             .select("term",
                     F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
                     F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles")))

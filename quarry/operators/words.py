@@ -31,17 +31,27 @@ def tokenize(lines: DataFrame, separators: str = SPACE, value_col: str = "value"
              keys: Iterable[str] = LINE_KEYS) -> DataFrame:
     """One row per piece: the line's keys, ``piece_no`` (0-based) and ``token``."""
     keys = list(keys)
-    return lines.select(*keys, F.posexplode(split_pieces(F.col(value_col), separators))
-                        .alias("piece_no", "token")) \
-        .select(*keys, F.col("piece_no").cast("int"), "token")
+    # The outer form keeps Catalyst from inferring a size filter that would
+    # split every line twice; lines without pieces give one null row, dropped here.
+    return (lines.select(*keys, F.posexplode_outer(split_pieces(F.col(value_col), separators))
+                         .alias("piece_no", "token"))
+            .where(F.col("piece_no").isNotNull())
+            .select(*keys, F.col("piece_no").cast("int"), "token"))
+
+
+def _normalized_pieces(lines: DataFrame, separators: str, value_col: str, keys: list[str]) -> DataFrame:
+    # Normalising inside the array means each piece is normalised once; a
+    # filter on a projected word would be inlined and evaluated twice.
+    pieces = F.transform(split_pieces(F.col(value_col), separators), normalize_word)
+    return (lines.select(*keys, F.posexplode_outer(pieces).alias("piece_no", "word"))
+            .where(F.col("piece_no").isNotNull())
+            .select(*keys, F.col("piece_no").cast("int"), "word"))
 
 
 def normalize_tokens(lines: DataFrame, separators: str = SPACE, value_col: str = "value",
                      keys: Iterable[str] = LINE_KEYS) -> DataFrame:
     """One row per piece with ``word``, the normalised piece ('' kept)."""
-    keys = list(keys)
-    return tokenize(lines, separators, value_col, keys).select(
-        *keys, "piece_no", normalize_word(F.col("token")).alias("word"))
+    return _normalized_pieces(lines, separators, value_col, list(keys))
 
 
 def _keep_word(stop_words: Iterable[str]):
@@ -56,14 +66,14 @@ def filter_stop_words(lines: DataFrame, stop_words: Iterable[str] = DEFAULT_STOP
                       separators: str = SPACE, value_col: str = "value",
                       keys: Iterable[str] = LINE_KEYS) -> DataFrame:
     """Normalised pieces without empty words and stop words; ``piece_no`` is kept."""
-    return normalize_tokens(lines, separators, value_col, keys).where(_keep_word(stop_words))
+    return _normalized_pieces(lines, separators, value_col, list(keys)).where(_keep_word(stop_words))
 
 
 def words(lines: DataFrame, separators: str = SPACE,
           stop_words: Iterable[str] = DEFAULT_STOP_WORDS, value_col: str = "value") -> DataFrame:
     """Column ``word``: every kept word of every line (no positions)."""
-    pieces = lines.select(F.explode(split_pieces(F.col(value_col), separators)).alias("piece"))
-    return pieces.select(normalize_word(F.col("piece")).alias("word")).where(_keep_word(stop_words))
+    pieces = F.transform(split_pieces(F.col(value_col), separators), normalize_word)
+    return lines.select(F.explode_outer(pieces).alias("word")).where(_keep_word(stop_words))
 
 
 def word_count(lines: DataFrame, separators: str = SPACE,

@@ -23,7 +23,8 @@ from quarry.sources.tables import Vocabulary
 
 def stream_tokens(lines: DataFrame, value_col: str = "value", separators: str = SPACE) -> DataFrame:
     """One row per piece of each line (column ``value``), no case folding or trimming."""
-    return lines.select(F.explode(split_pieces(F.col(value_col), separators)).alias("value"))
+    return (lines.select(F.explode_outer(split_pieces(F.col(value_col), separators)).alias("value"))
+            .where(F.col("value").isNotNull()))
 
 
 def running_token_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -51,7 +52,8 @@ def parsed_dump_lines(dump_lines: DataFrame, line_col: str = "line") -> DataFram
 def running_term_mentions(parsed: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(term, n_articles): running count of valid dump articles mentioning each term."""
     valid = parsed.where(F.col("reason").isNull())
-    return (valid.select(F.explode(terms_mentioned(F.col("text"), vocab.distinct_terms)).alias("term"))
+    return (valid.select(F.explode_outer(terms_mentioned(F.col("text"), vocab.distinct_terms)).alias("term"))
+            .where(F.col("term").isNotNull())
             .groupBy("term").agg(F.count(F.lit(1)).alias("n_articles")))
 
 
