@@ -97,7 +97,9 @@ def join_question_answers(postings: DataFrame, min_hot_answers: int = HOT_ANSWER
         F.col("id").alias("answer_id"), F.col("parent_id").alias("question_id"),
         F.col("score").alias("answer_score"))
     columns = ["question_id", "answer_id", "tag", "question_score", "answer_score"]
-    hot = hot_parents(a.select(F.col("question_id").alias("parent_id")), min_hot_answers)
+    # Counted on the raw answer rows (a scan and a partial aggregate); repeats
+    # only nudge a count, and the de-duplication shuffle is not run twice.
+    hot = hot_parents(_answers(postings), min_hot_answers)
     if not hot:
         return q.join(a, "question_id", "inner").select(*columns)
     is_hot = F.col("question_id").isin(hot)
@@ -146,7 +148,7 @@ def orphan_answers(postings: DataFrame, min_hot_answers: int = HOT_ANSWERS) -> D
     question_ids = _questions(postings).select(F.col("id").alias("parent_id"))
     answers = _answers(postings).dropDuplicates(["id"])
     columns = [F.col("id").alias("answer_id"), "parent_id", "score"]
-    hot = hot_parents(answers, min_hot_answers)
+    hot = hot_parents(_answers(postings), min_hot_answers)
     if not hot:
         return answers.join(question_ids, "parent_id", "left_anti").select(*columns)
     is_hot = F.col("parent_id").isin(hot)

@@ -155,3 +155,35 @@ def test_too_few_points_fail(spark):
         cl.sample_stratified(pts, Vocabulary.of(["A", "B"]), 2)
     with pytest.raises(cl.SampleTooSmall):
         cl.sample_uniform(pts, 4)
+
+
+def test_mixed_clusters_at_small_spread(spark, data_dir):
+    """At spread 100 languages overlap, so clusters mix languages and shares fall below 100."""
+    root = f"{data_dir}/sf0.01"
+    vocab = read_vocabulary(spark, root)
+    points = threads.post_vectors(read_table(spark, root, "postings"), vocab, spread=100).cache()
+    local = [(r.id, r.x, r.y) for r in points.collect()]
+    seeds = []
+    for pos, _ in vocab.entries:
+        group = sorted((p for p in local if p[1] == pos * 100), key=lambda p: (md5_key(p[0]), p[0]))
+        seeds += [(p[1], p[2]) for p in group[:3]]
+    assert cl.centres_of(cl.seed_centres(points, vocab, spread=100)) != seeds  # uniform below 500
+    picked = cl.sample_stratified(points, vocab, 3, spread=100).orderBy("x", "rank").collect()
+    assert [(r.x, r.y) for r in picked] == seeds
+    weighted = cl.weighted_points(points)
+    result = cl.kmeans(weighted, seeds)
+    want, passes = brute_kmeans(local, seeds)
+    assert result.centres == want and result.passes == passes
+    stats = {r.cluster_id: r for r in cl.cluster_stats(weighted, want, vocab, spread=100).collect()}
+    literal = {r.cluster_id: r.percent for r in
+               cl.cluster_stats(weighted, want, vocab, spread=100, integer_share=True).collect()}
+    groups = {}
+    for _, x, y in local:
+        groups.setdefault(nearest((x, y), want), []).append(x)
+    assert any(s.percent < 100 for s in stats.values())
+    for cid, xs in groups.items():
+        counts = {x: xs.count(x) for x in set(xs)}
+        top = min(counts, key=lambda x: (-counts[x], x))
+        assert stats[cid].label == vocab.terms[top // 100]
+        assert stats[cid].percent == pytest.approx(100.0 * counts[top] / len(xs))
+        assert literal[cid] == (100.0 if counts[top] == len(xs) else 0.0)
