@@ -131,7 +131,9 @@ def weighted_points(points: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(points.sparkSession)
     collapsed = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    return collapsed.checkpoint(eager=True)
+    # Durable copy first, then kept in executor memory for the repeated
+    # passes; a lost cached block is re-read from the checkpoint.
+    return collapsed.checkpoint(eager=True).persist()
 
 
 def cluster_sums(weighted: DataFrame, centres: list[tuple], exact: bool = True) -> dict[int, tuple]:
