@@ -123,17 +123,27 @@ def assign_clusters(points: DataFrame, centres: list[tuple], exact: bool = True)
         F.col("_near.dist").cast("double").alias("dist"))
 
 
-def weighted_points(points: DataFrame) -> DataFrame:
+# Distinct (x, y) rows one k-means task handles per pass; a smaller table is
+# kept in a single partition, so each pass runs as one stage with no shuffle.
+ROWS_PER_TASK = 250_000
+
+
+def weighted_points(points: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Distinct (x, y) with weight w, checkpointed to the shared folder.
 
     The checkpoint cuts the lineage back to the raw postings, so the k-means
-    passes do not recompute the joins and survive executor loss.
+    passes do not recompute the joins and survive executor loss. The table
+    is then spread over ceil(rows / rows_per_task) partitions and kept in
+    executor memory for the repeated passes; a lost cached block is re-read
+    from the checkpoint.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    collapsed = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    # Durable copy first, then kept in executor memory for the repeated
-    # passes; a lost cached block is re-read from the checkpoint.
-    return collapsed.checkpoint(eager=True).persist()
+    collapsed = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    rows = collapsed.count()
+    wanted = max(1, -(-rows // rows_per_task))
+    if wanted == 1 or wanted < collapsed.rdd.getNumPartitions():
+        collapsed = collapsed.coalesce(wanted)
+    return collapsed.persist()
 
 
 def cluster_sums(weighted: DataFrame, centres: list[tuple], exact: bool = True) -> dict[int, tuple]:
