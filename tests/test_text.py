@@ -68,7 +68,7 @@ def test_normalisation(spark):
 
 
 def test_stop_words_and_counts(spark):
-    # Made-up lines in the shape of a reference word-count test.
+    # Made-up lines for the test: mixed case, punctuation separators and stop words.
     lines = spark.createDataFrame([("The panda#is.eating! the PANDA?",), ("panda% a Pandas ing",)],
                                   "value string")
     counts = {r.word: r.n for r in words.word_count(
