@@ -15,8 +15,25 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Running counts can hold millions of keys; RocksDB keeps stream state
+    # off the JVM heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Bytes of input or shuffle data one task should handle.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                   minimum: int = 8) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: about one per ``target_bytes``.
+
+    Adaptive execution merges partitions that turn out small, so erring high
+    is cheap; 100 TB of input gives about 400,000.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
 
 def build_session(master: str | None = None, app_name: str = "quarry",
                   shuffle_partitions: int | None = None,

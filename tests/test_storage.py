@@ -19,3 +19,10 @@ def test_spread_rows_only_when_too_few_splits(spark, tiny):
     assert sorted(r.value for r in spread.collect()) == sorted(r.value for r in lines.collect())
     many = lines.repartition(6)
     assert spread_rows(many, 4) is many
+
+
+def test_partition_sizing():
+    from quarry.session import partitions_for
+    assert partitions_for(0) == 8
+    assert partitions_for(256 * 1024 * 1024 * 100) == 100
+    assert partitions_for(100 * 1024 ** 4) == 409_600
