@@ -95,3 +95,36 @@ def test_socket_source_is_declared_without_connecting(spark):
     lines = read_socket_lines(spark, "localhost", 9)
     assert lines.isStreaming
     assert lines.schema.simpleString() == "struct<value:string>"
+
+
+def test_age_counts_survive_restart(spark, scratch):
+    # Made-up people files; the second one arrives after a stop.
+    inbox, out, ckpt = f"{scratch}/people", f"{scratch}/ages", f"{scratch}/ck"
+    write_file(inbox, "a.csv", ["Ann,30", "Bo,forty", "", "Cy,30"])
+
+    def run():
+        people = read_csv_stream(spark, inbox, max_files_per_trigger=1)
+        sinks.await_all(sinks.start_snapshots(ops.people_age_counts(people), out, ckpt))
+
+    run()
+    write_file(inbox, "b.csv", ["Di,30", "Ed,", '"Fa, G",41'])
+    run()
+    got = {r.age: r.n for r in sinks.latest_snapshot(spark, out).collect()}
+    assert got == {30: 3, None: 2, 41: 1}
+
+
+def test_term_mentions_stream_with_quarantine(spark, scratch):
+    from quarry.sources.tables import Vocabulary
+    vocab = Vocabulary.of(["Scala", "Java"])
+    good = "<page> <title>T</title><text>Scala and Java</text>  </page>"
+    lines = [good, good, "broken line", "<page> <title>U</title><text>Java, not Scala</text>  </page>"]
+    folder = f"{scratch}/dump"
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.parquet(folder)
+    stream = spark.readStream.schema("line string").parquet(folder)
+    parsed = ops.parsed_dump_lines(stream)
+    counts = sinks.start_snapshots(ops.running_term_mentions(parsed, vocab), f"{scratch}/c", f"{scratch}/ck1")
+    bad = sinks.start_append(ops.quarantined_lines(parsed), f"{scratch}/q", f"{scratch}/ck2")
+    sinks.await_all(counts, bad)
+    got = {r.term: r.n_articles for r in sinks.latest_snapshot(spark, f"{scratch}/c").collect()}
+    assert got == {"Scala": 3, "Java": 2}
+    assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["broken line"]
