@@ -115,7 +115,7 @@ WHERE {fn}(text, term)
 
 
 def inverted_index_set(spark: SparkSession, articles: DataFrame, vocab: Vocabulary,
-                       view: str = "quarry_articles", fn: str = "has_token") -> DataFrame:
+                       fn: str = "has_token") -> DataFrame:
     """Set index in SQL: (term, title, text) per distinct mentioning article.
 
     Uses the mention test registered as SQL function ``fn``, applied to
@@ -124,9 +124,9 @@ def inverted_index_set(spark: SparkSession, articles: DataFrame, vocab: Vocabula
     rows are shuffled for the distinct step.
     """
     register_has_token(spark, fn)
-    articles.select("title", "text").createOrReplaceTempView(view)
-    query = INVERTED_INDEX_SET_SQL.format(fn=fn, articles=view)
-    return spark.sql(query, args={"terms": F.array(*[F.lit(t) for t in vocab.distinct_terms])})
+    query = INVERTED_INDEX_SET_SQL.replace("{fn}", fn)
+    return spark.sql(query, args={"terms": F.array(*[F.lit(t) for t in vocab.distinct_terms])},
+                     articles=articles.select("title", "text"))
 
 
 HAS_TOKEN_PAIRS_SQL = """
@@ -136,16 +136,16 @@ FROM {articles} LATERAL VIEW explode(:terms) e AS term
 
 
 def has_token_pairs(spark: SparkSession, articles: DataFrame, vocab: Vocabulary,
-                    view: str = "quarry_articles", fn: str = "has_token") -> DataFrame:
+                    fn: str = "has_token") -> DataFrame:
     """The SQL mention test for every article row and vocabulary term.
 
     One row per article row and term (rows x terms), produced by exploding
     the short term list on each row rather than by a join.
     """
     register_has_token(spark, fn)
-    articles.select("title", "text").createOrReplaceTempView(view)
-    query = HAS_TOKEN_PAIRS_SQL.format(fn=fn, articles=view)
-    return spark.sql(query, args={"terms": F.array(*[F.lit(t) for t in vocab.terms])})
+    query = HAS_TOKEN_PAIRS_SQL.replace("{fn}", fn)
+    return spark.sql(query, args={"terms": F.array(*[F.lit(t) for t in vocab.terms])},
+                     articles=articles.select("title", "text"))
 
 
 def rank_terms_from_set_index(set_index: DataFrame) -> DataFrame:
