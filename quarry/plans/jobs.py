@@ -17,7 +17,7 @@ from quarry.operators import mentions, threads, words
 from quarry.sources.dumps import Ingested, ingest_articles, ingest_postings
 from quarry.sources.sinks import write_counts_text
 from quarry.sources.storage import ensure_checkpoint_dir
-from quarry.sources.tables import Vocabulary
+from quarry.sources.tables import Vocabulary, read_text_lines
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", column: str = "line") -> DataFrame:
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", column: str
     table that already has the column. A missing path fails the job.
     """
     if fmt == "text":
-        return spark.read.text(path).select(F.col("value").alias(column))
+        return read_text_lines(spark, path).select(F.col("value").alias(column))
     if fmt == "parquet":
         return spark.read.parquet(path).select(column)
     raise ValueError(f"unsupported input format {fmt!r}")

@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line in column ``value``; a missing path fails."""
+    return spark.read.text(path)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """An ordered list of search terms with 0-based positions.
