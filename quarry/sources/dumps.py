@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.numbers import is_strict_int, is_strict_long, strict_int, strict_long
 
@@ -120,15 +121,21 @@ POSTING_COLUMNS = ["post_type", "id", "accepted_id", "parent_id", "score", "tag"
 ARTICLE_COLUMNS = ["title", "text"]
 
 
-def _write_split(parsed: DataFrame, folder: str, mode: str) -> None:
-    """Write accepted rows and quarantined lines as partitions of one table."""
-    (parsed.withColumn(OUTCOME, F.when(F.col("reason").isNull(), F.lit(ACCEPTED))
-                       .otherwise(F.lit(QUARANTINED)))
-     .write.mode(mode).partitionBy(OUTCOME).parquet(folder))
+def _write_split(parsed: DataFrame, folder: str, mode: str) -> T.StructType:
+    """Write accepted rows and quarantined lines as partitions of one table; return its schema."""
+    bad = F.col("reason").isNotNull()
+    # Accepted rows keep only their typed columns; the raw line is stored for
+    # quarantined rows alone, so the table is not twice the input's size.
+    split = (parsed.withColumn("line", F.when(bad, F.col("line")))
+             .withColumn(OUTCOME, F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(ACCEPTED))))
+    split.write.mode(mode).partitionBy(OUTCOME).parquet(folder)
+    return split.schema
 
 
-def _read_split(spark: SparkSession, folder: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    table = spark.read.parquet(folder)
+def _read_split(spark: SparkSession, folder: str, schema: T.StructType,
+                columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    # The schema is given, so an input without any lines still reads back as empty tables.
+    table = spark.read.schema(schema).parquet(folder)
     rows = table.where(F.col(OUTCOME) == ACCEPTED).select(*columns)
     quarantine = table.where(F.col(OUTCOME) == QUARANTINED).select("line", "reason")
     return rows, quarantine
@@ -143,8 +150,8 @@ def ingest_articles(spark: SparkSession, dump_lines: DataFrame, folder: str,
     input line ends up in exactly one of the two.
     """
     parsed = parse_article_lines(dump_lines, line_col)
-    _write_split(parsed, folder, mode)
-    rows, quarantine = _read_split(spark, folder, ARTICLE_COLUMNS)
+    schema = _write_split(parsed, folder, mode)
+    rows, quarantine = _read_split(spark, folder, schema, ARTICLE_COLUMNS)
     return Ingested(rows, quarantine, folder)
 
 
@@ -152,6 +159,6 @@ def ingest_postings(spark: SparkSession, posting_lines: DataFrame, folder: str,
                     mode: str = "errorifexists", line_col: str = "line") -> Ingested:
     """Parse posting lines, write typed postings and quarantine under ``folder``."""
     parsed = parse_posting_lines(posting_lines, line_col)
-    _write_split(parsed, folder, mode)
-    rows, quarantine = _read_split(spark, folder, POSTING_COLUMNS)
+    schema = _write_split(parsed, folder, mode)
+    rows, quarantine = _read_split(spark, folder, schema, POSTING_COLUMNS)
     return Ingested(rows, quarantine, folder)

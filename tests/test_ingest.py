@@ -67,3 +67,12 @@ def test_article_dump_lines(spark, scratch):
     assert sum(r.reason is not None for r in parsed) == len(bad)
     out = ingest_articles(spark, lines, f"{scratch}/articles")
     assert out.rows.count() + out.quarantine.count() == len(good) + len(bad)
+
+
+def test_empty_inputs_give_empty_tables(spark, scratch):
+    empty = spark.createDataFrame([], "line string")
+    out = ingest_postings(spark, empty, f"{scratch}/p")
+    assert out.rows.count() == 0 and out.quarantine.count() == 0
+    assert out.rows.columns == ["post_type", "id", "accepted_id", "parent_id", "score", "tag"]
+    arts = ingest_articles(spark, empty, f"{scratch}/a")
+    assert arts.rows.count() == 0
