@@ -159,3 +159,14 @@ def test_repeated_search_terms_are_rejected(spark):
     import pytest
     with pytest.raises(ValueError):
         mentions.rank_terms(spark, arts, Vocabulary.of(["Scala", "Scala"]))
+
+
+def test_first_deliveries_drop_later_copies(spark):
+    import datetime as dt
+    t1, t2 = dt.datetime(2026, 1, 5, 1), dt.datetime(2026, 1, 6, 1)
+    # Made-up deliveries: file a arrives twice, file b once.
+    rows = [("a", 1, "x y", t1), ("a", 1, "x y", t2), ("b", 1, "z", t2)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, value string, landed_at timestamp")
+    for limit in (10, 0):
+        got = sorted((r.file_name, r.landed_at) for r in words.first_deliveries(lines, max_broadcast_files=limit).collect())
+        assert got == [("a", t1), ("b", t2)]
