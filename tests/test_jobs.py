@@ -49,3 +49,17 @@ def test_clustering_job_literal_and_default(spark, tiny, scratch):
     assert literal.result.passes == 1
     assert {r.percent for r in literal.summary.collect()} <= {0.0, 100.0}
     assert run.ingested.quarantine.count() > 0
+
+
+def test_command_line(spark, tiny, scratch, capsys):
+    from quarry import cli
+    rows = cli.run(spark, ["word-count", "--input", table_path(tiny, "corpus_lines"), "--format", "parquet",
+                           "--output", f"{scratch}/wc"])
+    assert len(rows) == 10
+    ranking = cli.run(spark, ["rank-terms", "--dump", table_path(tiny, "article_dump"), "--format", "parquet",
+                              "--vocabulary", table_path(tiny, "vocabulary"), "--output", f"{scratch}/rank"])
+    assert [r["rank"] for r in ranking] == list(range(1, 16))
+    summary = cli.run(spark, ["cluster-postings", "--lines", table_path(tiny, "posting_lines"),
+                              "--format", "parquet", "--vocabulary", table_path(tiny, "vocabulary"),
+                              "--output", f"{scratch}/clusters"])
+    assert summary and "(" in capsys.readouterr().out
