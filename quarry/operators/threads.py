@@ -169,13 +169,18 @@ def thread_answer_stats(postings: DataFrame) -> DataFrame:
     stats = answers.groupBy("parent_id").agg(
         F.count(F.lit(1)).alias("n_answers"), F.max("score").alias("max_answer_score"))
     q = _questions(postings, "accepted_id")
+    # Looked up by answer id alone (the answers are already partitioned by
+    # it); an accepted answer of another question gives no score. Testing the
+    # parent in the join itself would make it a second join key and force
+    # both sides to be shuffled again.
     accepted = (q.where(F.col("accepted_id").isNotNull())
                 .join(answers.select(F.col("id").alias("accepted_id"),
-                                     F.col("parent_id").alias("qid"),
-                                     F.col("score").alias("accepted_score")),
+                                     F.col("parent_id").alias("accepted_parent"),
+                                     F.col("score").alias("score_of_accepted")),
                       "accepted_id", "inner")
-                .where(F.col("qid") == F.col("id"))
-                .select(F.col("id").alias("question_id"), "accepted_score"))
+                .select(F.col("id").alias("question_id"),
+                        F.when(F.col("accepted_parent") == F.col("id"),
+                               F.col("score_of_accepted")).alias("accepted_score")))
     base = q.join(stats, q["id"] == stats["parent_id"], "inner").select(
         F.col("id").alias("question_id"), "n_answers", "max_answer_score")
     out = base.join(accepted, "question_id", "left")
