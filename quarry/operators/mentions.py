@@ -78,8 +78,8 @@ def rank_terms(spark: SparkSession, articles: DataFrame, vocab: Vocabulary) -> D
     """
     vocab.require_search_terms()
     counts = term_counts(articles, vocab)
-    terms = F.broadcast(vocab.frame(spark))
-    joined = terms.join(counts, "term", "left").select(
+    # counts has at most one row per vocabulary term: a bounded broadcast side.
+    joined = vocab.frame(spark).join(F.broadcast(counts), "term", "left").select(
         "term", "pos", F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles"))
     order = Window.orderBy(F.desc("n_articles"), F.desc("pos"))
     return joined.select("term", "n_articles", F.row_number().over(order).cast("int").alias("rank"))
@@ -194,7 +194,7 @@ def term_token_frequency(spark: SparkSession, articles: DataFrame, vocab: Vocabu
                    .select("term", F.size(F.filter("m", lambda p: p == F.col("term"))).alias("k")))
     counts = per_article.groupBy("term").agg(F.sum("k").alias("n_tokens"),
                                              F.count(F.lit(1)).alias("n_articles"))
-    return (F.broadcast(vocab.frame(spark)).join(counts, "term", "left")
+    return (vocab.frame(spark).join(F.broadcast(counts), "term", "left")
             .select("term",
                     F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
                     F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles")))

@@ -216,8 +216,9 @@ def tag_score_summary(postings: DataFrame, vocab: Vocabulary, spark=None) -> Dat
         F.count("high").alias("n_answered"),
         F.median("high").alias("median_raw"))
     session = spark or postings.sparkSession
-    terms = F.broadcast(vocab.frame(session))
-    return (terms.join(per_pos, "pos", "left")
+    # per_pos has at most one row per vocabulary position, so it is the
+    # broadcast side of the outer join that keeps every term.
+    return (vocab.frame(session).join(F.broadcast(per_pos), "pos", "left")
             .select("term",
                     F.coalesce("n_questions", F.lit(0)).cast("bigint").alias("n_questions"),
                     F.coalesce("n_answered", F.lit(0)).cast("bigint").alias("n_answered"),
@@ -265,6 +266,6 @@ def tag_variants(postings: DataFrame, vocab: Vocabulary, spark=None) -> DataFram
                .agg(F.count_if(F.col("exact_pos") == F.col("pos")).alias("n_exact"),
                     F.count_if(F.col("exact_pos").isNull()).alias("n_variant")))
     session = spark or postings.sparkSession
-    return (F.broadcast(vocab.frame(session)).join(per_pos, "pos", "left")
+    return (vocab.frame(session).join(F.broadcast(per_pos), "pos", "left")
             .select("term", F.coalesce("n_exact", F.lit(0)).cast("bigint").alias("n_exact"),
                     F.coalesce("n_variant", F.lit(0)).cast("bigint").alias("n_variant")))
