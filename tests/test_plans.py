@@ -51,3 +51,13 @@ def test_answers_aggregate_before_join(spark, tiny):
     text = optimized(threads.best_answer_score(spark, tiny))
     join_at = text.index("Join")
     assert "Aggregate" in text[join_at:]
+
+
+def test_small_kmeans_pass_needs_no_shuffle(spark, tiny):
+    from quarry.functions.geometry import nearest_centre
+    from quarry.operators import clustering as cl
+    points = threads.post_vectors(spark, tiny)
+    weighted = cl.weighted_points(points)
+    one_pass = (weighted.select(nearest_centre("x", "y", [(0, 0), (50000, 3)]).getField("cluster_id").alias("c"), "w")
+                .groupBy("c").agg(F.sum("w")))
+    assert "Exchange" not in plan_text(one_pass)
