@@ -50,6 +50,7 @@ def parse_posting(line):
         return None
     if not all(x == "" or num(x, 64) for x in (f[2], f[3])):
         return None
+
     def opt(s):
         return int(s) if s else None
 
