@@ -269,3 +269,10 @@ def tag_variants(postings: DataFrame, vocab: Vocabulary, spark=None) -> DataFram
     return (vocab.frame(session).join(F.broadcast(per_pos), "pos", "left")
             .select("term", F.coalesce("n_exact", F.lit(0)).cast("bigint").alias("n_exact"),
                     F.coalesce("n_variant", F.lit(0)).cast("bigint").alias("n_variant")))
+
+
+def repeated_posting_ids(postings: DataFrame) -> DataFrame:
+    """(id, post_type, copies) for ids stored more than once (copies of one post)."""
+    return (postings.groupBy("id", "post_type").agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1)
+            .select("id", "post_type", F.col("copies").cast("bigint")))

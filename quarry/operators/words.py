@@ -106,6 +106,22 @@ def first_deliveries(lines: DataFrame, file_col: str = "file_name",
     return lines.join(first, [file_col, landed_col], "left_semi")
 
 
+def redelivered_files(lines: DataFrame, file_col: str = "file_name",
+                      landed_col: str = "landed_at") -> DataFrame:
+    """(file_name, deliveries, first_landed_at, last_landed_at) for names delivered more than once.
+
+    Re-deliveries count their words again in the plain word count; this
+    report lists them so they can be reviewed or excluded.
+    """
+    return (lines.groupBy(file_col)
+            .agg(F.count_distinct(landed_col).alias("deliveries"),
+                 F.min(landed_col).alias("first_landed_at"),
+                 F.max(landed_col).alias("last_landed_at"))
+            .where(F.col("deliveries") > 1)
+            .select(F.col(file_col).alias("file_name"), F.col("deliveries").cast("bigint"),
+                    "first_landed_at", "last_landed_at"))
+
+
 def top_words(counts: DataFrame, k: int = 10, with_rank: bool = True) -> DataFrame:
     """The ``k`` most frequent words, ties by the smaller word in code point order.
 

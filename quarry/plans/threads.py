@@ -123,3 +123,8 @@ def posting_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
     lines = spread_rows(read_table(spark, root, "posting_lines").select("line"))
     quarantine = ingest_posting_lines(spark, lines, run_folder(spark, "posting_quarantine")).quarantine
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def repeated_posting_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Posting ids stored more than once, with the number of copies."""
+    return threads.repeated_posting_ids(_postings(spark, root))

@@ -78,3 +78,8 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 def word_count_first_delivery(spark: SparkSession, root: str) -> DataFrame:
     """(word, n) counting each file once: re-delivered copies of a file are ignored."""
     return words.word_count(words.first_deliveries(_lines(spark, root)).select("value"))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus files delivered more than once, with their first and last landing."""
+    return words.redelivered_files(read_table(spark, root, "corpus_lines").select("file_name", "landed_at"))
