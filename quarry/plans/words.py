@@ -77,7 +77,8 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count_first_delivery(spark: SparkSession, root: str) -> DataFrame:
     """(word, n) counting each file once: re-delivered copies of a file are ignored."""
-    return words.word_count(words.first_deliveries(_lines(spark, root)).select("value"))
+    lines = read_table(spark, root, "corpus_lines").select("file_name", "landed_at", "value")
+    return words.word_count(spread_rows(words.first_deliveries(lines)).select("value"))
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
