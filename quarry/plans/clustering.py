@@ -152,3 +152,23 @@ def cluster_postings_literal(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.cluster_postings_job(spark, lines, read_vocabulary(spark, root),
                                     run_folder(spark, "cluster_postings_literal"), literal=True)
     return run.summary
+
+
+SMALL_SPREAD = 100
+
+
+def cluster_summary_spread100(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster summary with languages only 100 apart.
+
+    Below a spread of 500 the languages overlap in x, so the 45 seeds are
+    drawn overall by seeded hash order instead of three per language, and
+    clusters mix languages; percent shows how mixed each one is.
+    """
+    vocab = read_vocabulary(spark, root)
+    postings = read_table(spark, root, "postings").select("post_type", "id", "parent_id", "score", "tag")
+    points = cl.materialize(threads.post_vectors(postings, vocab, spread=SMALL_SPREAD))
+    seeds = cl.centres_of(cl.seed_centres(points, vocab, spread=SMALL_SPREAD))
+    weighted = cl.weighted_points(points)
+    result = cl.kmeans(weighted, seeds)
+    return (cl.cluster_stats(weighted, result.centres, vocab, spread=SMALL_SPREAD)
+            .orderBy("median", "cluster_id"))
