@@ -53,7 +53,7 @@ def top_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++)."""
+    """Estimated number of distinct words from a HyperLogLog sketch."""
     return words.approx_distinct_words(_lines(spark, root).select("value"))
 
 
