@@ -10,6 +10,7 @@ production the same operators run with a processing-time trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quarry.sources.storage import run_folder
 from quarry.sources.tables import read_vocabulary
@@ -34,19 +35,19 @@ def stream_tokenize(spark: SparkSession, root: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Running token counts, the complete table written after every batch."""
     run = run_folder(spark, "stream_word_count")
-    query = sinks.start_snapshots(ops.running_token_counts(_corpus_stream(spark, root)),
-                                  f"{run}/counts", f"{run}/checkpoint")
+    counts = ops.running_token_counts(_corpus_stream(spark, root))
+    query = sinks.start_snapshots(counts, f"{run}/counts", f"{run}/checkpoint")
     sinks.await_all(query)
-    return sinks.latest_snapshot(spark, f"{run}/counts")
+    return sinks.latest_snapshot(spark, f"{run}/counts", counts.schema)
 
 
 def stream_complete_sink(spark: SparkSession, root: str) -> DataFrame:
     """The final complete snapshot of running token counts."""
     run = run_folder(spark, "stream_complete_sink")
-    query = sinks.start_snapshots(ops.running_token_counts(_corpus_stream(spark, root)),
-                                  f"{run}/snapshots", f"{run}/checkpoint")
+    counts = ops.running_token_counts(_corpus_stream(spark, root))
+    query = sinks.start_snapshots(counts, f"{run}/snapshots", f"{run}/checkpoint")
     sinks.await_all(query)
-    return sinks.latest_snapshot(spark, f"{run}/snapshots")
+    return sinks.latest_snapshot(spark, f"{run}/snapshots", counts.schema)
 
 
 def stream_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,8 @@ def stream_top_words(spark: SparkSession, root: str) -> DataFrame:
     query = sinks.start_snapshots(counts, f"{run}/top", f"{run}/checkpoint",
                                   transform=ops.top_k_with_rank)
     sinks.await_all(query)
-    return sinks.latest_snapshot(spark, f"{run}/top")
+    ranked = T.StructType(counts.schema.fields + [T.StructField("rank", T.IntegerType())])
+    return sinks.latest_snapshot(spark, f"{run}/top", ranked)
 
 
 def stream_term_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +66,12 @@ def stream_term_mentions(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stream_term_mentions")
     vocab = read_vocabulary(spark, root)
     parsed = ops.parsed_dump_lines(read_table_stream(spark, root, "article_dump", ["line"]))
-    counts = sinks.start_snapshots(ops.running_term_mentions(parsed, vocab),
-                                   f"{run}/counts", f"{run}/checkpoint-counts")
+    mentions = ops.running_term_mentions(parsed, vocab)
+    counts = sinks.start_snapshots(mentions, f"{run}/counts", f"{run}/checkpoint-counts")
     quarantine = sinks.start_append(ops.quarantined_lines(parsed),
                                     f"{run}/quarantine", f"{run}/checkpoint-quarantine")
     sinks.await_all(counts, quarantine)
-    return sinks.latest_snapshot(spark, f"{run}/counts")
+    return sinks.latest_snapshot(spark, f"{run}/counts", mentions.schema)
 
 
 def stream_best_answer_score(spark: SparkSession, root: str) -> DataFrame:

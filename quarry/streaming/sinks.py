@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
@@ -77,9 +79,18 @@ def await_all(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query failed: {error}")
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete snapshot written by ``start_snapshots``."""
-    table = spark.read.parquet(folder)
+def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest complete snapshot written by ``start_snapshots``.
+
+    A stream that has not finished any batch has no snapshot yet: with
+    ``schema`` that reads as an empty table, otherwise it is an error.
+    """
+    try:
+        table = spark.read.parquet(folder)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     newest = table.agg(F.max(EPOCH)).first()[0]
     return table.where(F.col(EPOCH) == newest).drop(EPOCH)
 

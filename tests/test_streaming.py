@@ -128,3 +128,11 @@ def test_term_mentions_stream_with_quarantine(spark, scratch):
     got = {r.term: r.n_articles for r in sinks.latest_snapshot(spark, f"{scratch}/c").collect()}
     assert got == {"Scala": 3, "Java": 2}
     assert [r.line for r in spark.read.parquet(f"{scratch}/q").collect()] == ["broken line"]
+
+
+def test_stream_without_batches_reads_as_empty(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/none", exist_ok=True)
+    counts = ops.running_token_counts(read_text_stream(spark, f"{scratch}/none"))
+    sinks.await_all(sinks.start_snapshots(counts, f"{scratch}/out", f"{scratch}/ck"))
+    assert sinks.latest_snapshot(spark, f"{scratch}/out", counts.schema).count() == 0
