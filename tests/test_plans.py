@@ -61,3 +61,8 @@ def test_small_kmeans_pass_needs_no_shuffle(spark, tiny):
     one_pass = (weighted.select(nearest_centre("x", "y", [(0, 0), (50000, 3)]).getField("cluster_id").alias("c"), "w")
                 .groupBy("c").agg(F.sum("w")))
     assert "Exchange" not in plan_text(one_pass)
+
+
+def test_ranking_scans_articles_once(spark, tiny):
+    text = plan_text(ranking.rank_terms(spark, tiny))
+    assert text.count("articles.parquet") == 1
