@@ -54,6 +54,7 @@ def dump_line(title, text):
 
 
 def test_article_dump_lines(spark, scratch):
+    # Made-up dump lines, including deliberately broken ones.
     good = [dump_line("Scala", "Scala is  fun\tok"), dump_line("", "empty title"),
             dump_line("T", "has </title><text> twice"), dump_line("Amp", "a &amp; b"),
             dump_line("Short", "")]

@@ -12,6 +12,7 @@ from quarry.sources.tables import read_table, read_vocabulary, table_path
 
 
 def test_counts_text_round_trip_and_modes(spark, scratch):
+    # Made-up words holding commas and parentheses.
     counts = spark.createDataFrame([("a,b", 2), ("(x)", 1), ("the,", 5)], "word string, n bigint")
     folder = f"{scratch}/counts"
     write_counts_text(counts, folder)

@@ -61,6 +61,7 @@ def test_piece_rule_matches_brute_force(spark, lines):
 
 
 def test_normalisation(spark):
+    # Made-up text with control characters and non-ASCII capitals.
     df = spark.createDataFrame(
         [("\u0001The\u000b THE, İlmar ΣΑΡΟΣ. ǅemo straẞo café café the,",)], "value string")
     got = [r.word for r in words.normalize_tokens(df, keys=()).collect()]
@@ -91,6 +92,7 @@ def test_top_words_ties_go_to_smaller_word(spark):
 
 
 def test_mentions_are_whole_case_sensitive_tokens(spark):
+    # Made-up article texts around the term.
     arts = spark.createDataFrame(
         [("1", "Java Java"), ("2", "Java,"), ("3", "java"), ("4", "JavaScript"), ("5", None),
          ("6", "a\tJava"), ("7", "x C++ y"), ("8", "")], "title string, text string")

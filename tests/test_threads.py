@@ -82,6 +82,7 @@ def test_filters_and_dedupe(postings):
 
 
 def test_tag_encoding_is_exact(spark):
+    # Made-up questions with tag variants.
     df = spark.createDataFrame(
         [(1, 1, "Java"), (1, 2, "java"), (1, 3, " Python"), (1, 4, None), (1, 5, ""), (1, 6, "C#")],
         "post_type int, id bigint, tag string")
@@ -89,6 +90,7 @@ def test_tag_encoding_is_exact(spark):
 
 
 def test_tag_summary_zeros_and_median(spark):
+    # Made-up questions and answers.
     df = spark.createDataFrame(
         [(1, 1, None, 0, "Java"), (2, 2, 1, -2, None), (1, 3, None, 0, "Java"), (2, 4, 3, 5, None),
          (1, 5, None, 0, "Java")],
