@@ -49,7 +49,9 @@ def word_count_job(spark: SparkSession, lines: DataFrame, output_folder: str,
     """Count words, write every count as '(word,n)' text, return the top ``k``.
 
     Counts are checkpointed once, so the text output and the top-k read the
-    same materialised counts instead of recounting the input.
+    same materialised counts instead of recounting the input. By default the
+    job replaces earlier output in ``output_folder``; ``mode='errorifexists'``
+    refuses to write into an existing folder instead.
     """
     ensure_checkpoint_dir(spark)
     counts = words.word_count(lines, value_col=value_col).checkpoint(eager=True)
@@ -77,9 +79,11 @@ def cluster_postings_job(spark: SparkSession, posting_lines: DataFrame, vocab: V
     seeds and reports whole-number shares.
     """
     ingested = ingest_postings(spark, posting_lines, folder, mode)
-    postings = threads.dedupe_postings(ingested.rows)
+    # Points already count each id once (questions are de-duplicated, and a
+    # repeated answer cannot change a maximum), so no separate pass over all
+    # postings is needed to remove repeats.
     points = cl.materialize(
-        threads.post_vectors(postings, vocab, spread, "score" if literal else "high_score"))
+        threads.post_vectors(ingested.rows, vocab, spread, "score" if literal else "high_score"))
     seeds = cl.centres_of(cl.seed_centres(points, vocab, k, spread, seed))
     weighted = cl.weighted_points(points)
     result = cl.kmeans(weighted, seeds, update=not literal)
