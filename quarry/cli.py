@@ -3,9 +3,12 @@
     spark-submit quarry/cli.py word-count --input hdfs:///inbox --format text --output hdfs:///out/wc
     spark-submit quarry/cli.py rank-terms --dump hdfs:///dump --vocabulary hdfs:///vocab.parquet --output hdfs:///out/rank
     spark-submit quarry/cli.py cluster-postings --lines hdfs:///posts --vocabulary hdfs:///vocab.parquet --output hdfs:///out/clusters
+    spark-submit quarry/cli.py stream-word-count --input hdfs:///inbox --output hdfs:///out/counts --checkpoint hdfs:///ckpt/wc
 
 Each command reads its inputs, writes its outputs under ``--output`` and
-prints the small final result (top words, ranking, cluster summary).
+prints the small final result (top words, ranking, cluster summary). The
+stream command runs until stopped (or, with ``--once``, until the files
+present have been processed) and can be restarted from its checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from pyspark.sql import SparkSession
 from quarry.plans import jobs
 from quarry.session import build_session
 from quarry.sources.tables import Vocabulary
+from quarry.streaming import operators as stream_ops
+from quarry.streaming.sinks import await_all, latest_snapshot, start_snapshots, trigger_options
+from quarry.streaming.sources import read_text_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,6 +50,15 @@ def _parser() -> argparse.ArgumentParser:
     cp.add_argument("--output", required=True)
     cp.add_argument("--literal", action="store_true",
                     help="own question scores, unmoving seeds and whole-number shares")
+
+    sw = sub.add_parser("stream-word-count",
+                        help="keep running token counts of text files landing in a folder")
+    sw.add_argument("--input", required=True, help="folder that text files land in")
+    sw.add_argument("--output", required=True, help="one complete snapshot per batch is written here")
+    sw.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
+    sw.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
+    sw.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    sw.add_argument("--max-files-per-trigger", type=int, default=None)
     return parser
 
 
@@ -60,6 +75,14 @@ def run(spark: SparkSession, argv: list[str]) -> list:
         ranking, _ = jobs.rank_terms_job(spark, dump, vocab, f"{args.output}/ingest")
         ranking.write.parquet(f"{args.output}/ranking")
         rows = spark.read.parquet(f"{args.output}/ranking").orderBy("rank").collect()
+    elif args.command == "stream-word-count":
+        lines = read_text_stream(spark, args.input, args.max_files_per_trigger)
+        counts = stream_ops.running_token_counts(lines)
+        trigger = trigger_options(available_now=True) if args.once else \
+            trigger_options(processing_time=args.trigger)
+        query = start_snapshots(counts, args.output, args.checkpoint, name="stream_word_count", **trigger)
+        await_all(query)
+        rows = latest_snapshot(spark, args.output, counts.schema).orderBy("value").collect()
     else:
         lines = jobs.read_lines(spark, args.lines, args.format, "line")
         vocab = Vocabulary.from_frame(spark.read.parquet(args.vocabulary))

@@ -64,3 +64,16 @@ def test_command_line(spark, tiny, scratch, capsys):
                               "--format", "parquet", "--vocabulary", table_path(tiny, "vocabulary"),
                               "--output", f"{scratch}/clusters"])
     assert summary and "(" in capsys.readouterr().out
+
+
+def test_command_line_stream(spark, scratch):
+    import os
+    from quarry import cli
+    os.makedirs(f"{scratch}/inbox")
+    # Made-up text file landing in the inbox.
+    with open(f"{scratch}/inbox/a.txt", "w", encoding="utf-8") as handle:
+        handle.write("b a  b\n\n")
+    args = ["stream-word-count", "--input", f"{scratch}/inbox", "--output", f"{scratch}/out",
+            "--checkpoint", f"{scratch}/ck", "--once"]
+    rows = cli.run(spark, args)
+    assert [tuple(r) for r in rows] == [("", 2), ("a", 1), ("b", 2)]
