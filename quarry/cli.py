@@ -96,9 +96,11 @@ def run(spark: SparkSession, argv: list[str]) -> list:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(argv)  # reject bad arguments before starting Spark
     spark = build_session(app_name="quarry")
     try:
-        run(spark, sys.argv[1:] if argv is None else argv)
+        run(spark, argv)
     finally:
         spark.stop()
 
