@@ -141,7 +141,11 @@ def weighted_points(points: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     collapsed = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
     rows = collapsed.count()
     wanted = max(1, -(-rows // rows_per_task))
-    if wanted == 1 or wanted < collapsed.rdd.getNumPartitions():
+    try:
+        current = collapsed.rdd.getNumPartitions()
+    except Exception:
+        current = wanted + 1  # without RDD access, coalesce whenever it can help
+    if wanted == 1 or wanted < current:
         collapsed = collapsed.coalesce(wanted)
     return collapsed.persist()
 

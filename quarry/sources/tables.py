@@ -132,7 +132,12 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Inputs already split into enough partitions, as on a cluster, pass
     through unchanged, so this adds a shuffle only where it pays.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
