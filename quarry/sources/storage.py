@@ -18,19 +18,22 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of this session, set up for local sessions if unset."""
-    sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect sessions only expose the SQL configuration
+    root = sc.getConf().get(CHECKPOINT_KEY, None) if sc is not None else None
     if not root:
         try:
             root = spark.conf.get(CHECKPOINT_KEY)
         except Exception:
             root = None
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; a cluster session must name a shared folder")
         root = tempfile.mkdtemp(prefix="quarry-")
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
