@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get(CHECKPOINT_KEY)
         except Exception:
             root = None
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()  # set in code with setCheckpointDir
     if not root:
         if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
