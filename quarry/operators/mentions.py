@@ -108,9 +108,17 @@ def index_titles_nested(articles: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 
 INVERTED_INDEX_SET_SQL = """
-SELECT DISTINCT term, title, text
-FROM {articles} LATERAL VIEW explode(:terms) e AS term
-WHERE {fn}(text, term)
+WITH pairs AS (
+  SELECT term, title, text
+  FROM {articles} LATERAL VIEW explode(:terms) e AS term
+  WHERE {fn}(text, term)
+), articles_with_terms AS (
+  SELECT title, text, collect_set(term) AS terms
+  FROM pairs
+  GROUP BY title, text
+)
+SELECT term, title, text
+FROM articles_with_terms LATERAL VIEW explode(terms) e AS term
 """
 
 
@@ -120,8 +128,9 @@ def inverted_index_set(spark: SparkSession, articles: DataFrame, vocab: Vocabula
 
     Uses the mention test registered as SQL function ``fn``, applied to
     each row and term of the short term list (no join). Identical
-    (title, text) rows collapse to one; only mentioning (term, article)
-    rows are shuffled for the distinct step.
+    (title, text) rows collapse to one by grouping on the article with the
+    set of its terms: the pairs of one article are combined inside each
+    task first, so a text crosses the shuffle once, not once per term.
     """
     register_has_token(spark, fn)
     query = INVERTED_INDEX_SET_SQL.replace("{fn}", fn)
