@@ -136,3 +136,22 @@ def test_stream_without_batches_reads_as_empty(spark, scratch):
     counts = ops.running_token_counts(read_text_stream(spark, f"{scratch}/none"))
     sinks.await_all(sinks.start_snapshots(counts, f"{scratch}/out", f"{scratch}/ck"))
     assert sinks.latest_snapshot(spark, f"{scratch}/out", counts.schema).count() == 0
+
+
+def test_best_answer_state_survives_restart(spark, scratch):
+    inbox, log, ckpt = f"{scratch}/posts", f"{scratch}/log", f"{scratch}/ck"
+    schema = "post_type int, id bigint, parent_id bigint, score bigint, tag string"
+    # Made-up posts: the answers come before and after a stop.
+    spark.createDataFrame([(2, 5, 1, -4, None), (1, 1, None, 3, "Java")], schema).coalesce(1) \
+        .write.parquet(f"{inbox}/part0")
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox))
+        sinks.await_all(sinks.start_change_log(ops.best_answer_state(stream), log, ckpt))
+        state = sinks.latest_by_key(spark, log, "question_id")
+        return [tuple(r) for r in ops.answered_from_state(state).collect()]
+
+    assert run() == [(1, "Java", 0)]
+    spark.createDataFrame([(2, 6, 1, 7, None), (2, 5, 1, -4, None)], schema).coalesce(1) \
+        .write.parquet(f"{inbox}/part1")
+    assert run() == [(1, "Java", 7)]
