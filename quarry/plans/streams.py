@@ -54,8 +54,7 @@ def stream_top_words(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent normalised words, kept up to date per batch."""
     run = run_folder(spark, "stream_top_words")
     counts = ops.running_word_counts(_corpus_stream(spark, root))
-    query = sinks.start_snapshots(counts, f"{run}/top", f"{run}/checkpoint",
-                                  transform=ops.top_k_with_rank)
+    query = sinks.start_top_k(counts, f"{run}/top", f"{run}/checkpoint", k=10)
     sinks.await_all(query)
     ranked = T.StructType(counts.schema.fields + [T.StructField("rank", T.IntegerType())])
     return sinks.latest_snapshot(spark, f"{run}/top", ranked)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +60,49 @@ def start_change_log(df: DataFrame, folder: str, checkpoint: str, *, name: str |
     return writer.trigger(**(trigger or trigger_options())).start()
 
 
+def _previous_snapshot(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest snapshot written before batch ``batch_id`` (None if there is none)."""
+    try:
+        table = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    earlier = table.where(F.col(EPOCH) < batch_id)
+    newest = earlier.agg(F.max(EPOCH)).first()[0]
+    if newest is None:
+        return None
+    return earlier.where(F.col(EPOCH) == newest).drop(EPOCH)
+
+
+def start_top_k(counts: DataFrame, folder: str, checkpoint: str, k: int = 10,
+                key: str = "word", count: str = "n", *, name: str | None = None,
+                **trigger) -> StreamingQuery:
+    """Keep the top ``k`` of a running count table up to date, one snapshot per batch.
+
+    The counts run in update mode, so a batch hands over only the keys whose
+    count changed. Counts never decrease, so the new top k is the best k of
+    the previous top k and the changed keys: no batch rescans the whole
+    count table. Ties go to the smaller key. A replayed batch rebuilds its
+    snapshot from the snapshot before it, so replays do not change results.
+    """
+    order = [F.desc(count), F.asc(key)]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        candidates = batch.select(key, count)
+        previous = _previous_snapshot(batch.sparkSession, folder, batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select(key, count))
+        best = candidates.groupBy(key).agg(F.max(count).alias(count)).orderBy(*order).limit(k)
+        ranked = best.select(key, count, F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
+        ranked.write.mode("overwrite").parquet(f"{folder}/{EPOCH}={batch_id}")
+
+    writer = (counts.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(**(trigger or trigger_options())).start()
+
+
 def start_append(df: DataFrame, folder: str, checkpoint: str, *, name: str | None = None,
                  **trigger) -> StreamingQuery:
     """Append rows to a Parquet folder; the file sink's log makes each batch count once."""

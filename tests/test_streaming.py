@@ -155,3 +155,17 @@ def test_best_answer_state_survives_restart(spark, scratch):
     spark.createDataFrame([(2, 6, 1, 7, None), (2, 5, 1, -4, None)], schema).coalesce(1) \
         .write.parquet(f"{inbox}/part1")
     assert run() == [(1, "Java", 7)]
+
+
+def test_incremental_top_words_equal_batch(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    # Made-up files that change the leaders from batch to batch.
+    batches = [["x x y z", "a b c d e f g h i j"], ["y y y", "k l"], ["z z z z", "a a"]]
+    for i, lines in enumerate(batches):
+        write_file(inbox, f"{i}.txt", lines)
+    lines = read_text_stream(spark, inbox, max_files_per_trigger=1)
+    sinks.await_all(sinks.start_top_k(ops.running_word_counts(lines), f"{scratch}/top", f"{scratch}/ck", k=3))
+    got = [tuple(r) for r in sinks.latest_snapshot(spark, f"{scratch}/top").orderBy("rank").collect()]
+    batch = spark.createDataFrame([(line,) for f in batches for line in f], "value string")
+    want = [tuple(r) for r in words.top_words(words.word_count(batch), 3).collect()]
+    assert got == want == [("z", 5, 1), ("y", 4, 2), ("a", 3, 3)]
