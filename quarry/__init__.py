@@ -12,9 +12,11 @@ Modules:
   a result DataFrame.
 * ``quarry.streaming``  -- Structured Streaming sources, running counts and
   sinks.
+* ``quarry.cli``        -- ``spark-submit`` / ``python -m quarry`` entry point
+  for the whole jobs.
 
 Nothing here creates a SparkSession at import time; see
 ``quarry.session.build_session`` for a session tuned for these jobs.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming", "session"]
+__all__ = ["cli", "functions", "sources", "operators", "plans", "streaming", "session"]
