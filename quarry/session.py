@@ -15,9 +15,6 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Checkpointed intermediate tables (k-means points, word counts) are
-    # removed by Spark once nothing refers to them any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Running counts can hold millions of keys; RocksDB keeps stream state
     # off the JVM heap and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
