@@ -172,3 +172,13 @@ def test_first_deliveries_drop_later_copies(spark):
     for limit in (10, 0):
         got = sorted((r.file_name, r.landed_at) for r in words.first_deliveries(lines, max_broadcast_files=limit).collect())
         assert got == [("a", t1), ("b", t2)]
+
+
+def test_redelivered_files_report(spark):
+    import datetime as dt
+    t1, t2, t3 = (dt.datetime(2026, 1, d) for d in (5, 6, 7))
+    # Made-up deliveries: a arrives three times, b once.
+    rows = [("a", 1, "x", t1), ("a", 1, "x", t2), ("a", 1, "x", t3), ("b", 1, "y", t2)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, value string, landed_at timestamp")
+    got = [tuple(r) for r in words.redelivered_files(lines).collect()]
+    assert got == [("a", 3, t1, t3)]

@@ -138,3 +138,13 @@ def test_hot_missing_parent_makes_orphans(spark):
          (2, 5, 4, 1, None)], "post_type int, id bigint, parent_id bigint, score bigint, tag string")
     got = rows(threads.orphan_answers(df, min_hot_answers=3), "answer_id")
     assert got == [(1,), (2,), (3,)]
+
+
+def test_repeats_and_tag_variants(spark, postings):
+    assert rows(threads.repeated_posting_ids(postings), "id", "copies") == [(12, 2)]
+    # Made-up questions tagged with variants of vocabulary terms.
+    df = spark.createDataFrame(
+        [(1, 1, "Java"), (1, 2, "java"), (1, 3, " Java "), (1, 4, "JAVA"), (1, 5, "Scala"), (1, 6, "Rust")],
+        "post_type int, id bigint, tag string")
+    got = {r.term: (r.n_exact, r.n_variant) for r in threads.tag_variants(df, VOCAB).collect()}
+    assert got["Java"] == (1, 3) and got["Scala"] == (1, 0) and got["PHP"] == (0, 0)
