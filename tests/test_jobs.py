@@ -77,3 +77,17 @@ def test_command_line_stream(spark, scratch):
             "--checkpoint", f"{scratch}/ck", "--once"]
     rows = cli.run(spark, args)
     assert [tuple(r) for r in rows] == [("", 2), ("a", 1), ("b", 2)]
+
+
+def test_command_line_options(spark, tiny, scratch):
+    from quarry import cli
+    wc = ["word-count", "--input", table_path(tiny, "corpus_lines"), "--format", "parquet",
+          "--output", f"{scratch}/wc"]
+    cli.run(spark, wc)
+    with pytest.raises(AnalysisException):
+        cli.run(spark, wc)  # the folder exists and --replace was not given
+    assert len(cli.run(spark, wc + ["--replace"])) == 10
+    literal = cli.run(spark, ["cluster-postings", "--lines", table_path(tiny, "posting_lines"),
+                              "--format", "parquet", "--vocabulary", table_path(tiny, "vocabulary"),
+                              "--output", f"{scratch}/lit", "--literal"])
+    assert {r.percent for r in literal} <= {0.0, 100.0}
