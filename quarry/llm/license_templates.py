@@ -21,11 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import read_documents
-
-# Letters a-z, digits and all non-ASCII bytes make words; the rest separates them.
-WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-    for b in range(256))
+from quarry.llm.word_hash import PLAIN_WORDS
 
 # Label and phrase; a phrase counts wherever its words stand together.
 PHRASES = (
@@ -153,7 +149,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     coded = [(label, p.encode()) for label, p in phrases]
 
     def scan(text: bytes | None) -> tuple:
-        words = (text or b"").translate(WORD_BYTES).split()
+        words = (text or b"").translate(PLAIN_WORDS).split()
         joined = b" " + b" ".join(words) + b" "
         starts, base = [], set()
         for label, phrase in coded:
