@@ -15,7 +15,7 @@ texts get equal scores; other columns are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -161,6 +161,30 @@ def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -
 
     ``offending`` holds the sentence's number, its probability and its text.
     """
+    scored = _scorer(model, worst)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = [scored(t) for t in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": [s for s, _ in out],
+                                "offending": [o for _, o in out]})
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
+        run, "doc_id long, score double, offending array<struct<sentence:int,score:double,text:string>>")
+
+
+def toxicity_of(text: Column, model: SentenceModel) -> Column:
+    """The score alone, as a column beside any others."""
+    scored = _scorer(model, 2.0)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([scored(t)[0] for t in texts], dtype="float64")
+
+    return score(text.cast("binary"))
+
+
+def _scorer(model: SentenceModel, worst: float) -> Callable[[bytes | None], tuple[float, list[dict]]]:
     lookup = HashSet(model.words)
     clean = float(np.logaddexp(0, model.bias))
 
@@ -184,14 +208,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -
                    for s, q in bad]
         return float(-np.expm1(-risk)), bad
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = [scored(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": [s for s, _ in out],
-                                "offending": [o for _, o in out]})
-
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id long, score double, offending array<struct<sentence:int,score:double,text:string>>")
+    return scored
 
 
 def held_out() -> Column:
