@@ -30,7 +30,7 @@ from quarry.llm.stored import read_documents, written
 from quarry.llm.word_hash import combine, hash_texts, mix
 
 WINDOW = 50
-ROUNDS = 6
+ROUNDS = 7
 RUN_ROUNDS = (0, 3)
 
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -118,8 +118,9 @@ def anchors(words: np.ndarray, offsets: np.ndarray, window: int = WINDOW,
         served = start < end
         if served.any():
             at, chosen = waiting[served], _smallest(name, start[served], end[served])
-            change = np.flatnonzero(np.append(True, (np.diff(chosen) != 0) | (np.diff(at) != 1)))
-            out.append((combine(name[chosen[change]], np.full(len(change), level, np.uint64)),
+            picked = name[chosen]
+            change = np.flatnonzero(np.append(True, (picked[1:] != picked[:-1]) | (np.diff(at) != 1)))
+            out.append((combine(picked[change], np.full(len(change), level, np.uint64)),
                         at[change], at[np.append(change[1:], len(at)) - 1]))
         waiting = waiting[~served]
     if not out:
@@ -220,18 +221,23 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  .agg(F.min("doc_id").alias("original")))
     uses = parsed.select("doc_id", F.xxhash64("digest").alias("text_key"),
                          F.inline(F.arrays_zip("symbol", "first", "last")))
-    shared = (uses.groupBy("symbol").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"))
-              .where("a < b").select("symbol"))
+    shared = (uses.groupBy("symbol").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"),
+                                         F.min("doc_id").alias("earliest"))
+              .where("a < b").select("symbol", "earliest"))
+    later = F.col("doc_id") > F.col("earliest")  # only such documents can lose words
     ranges = (uses.join(shared, "symbol").groupBy("doc_id")
-              .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+              .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"),
+                   F.collect_list(F.when(later, F.col("first"))).alias("later_firsts"),
+                   F.collect_list(F.when(later, F.col("last"))).alias("later_lasts"))
               .join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi"))
     found = written(ranges.join(rows, "doc_id"), "documents_with_shared_symbols")
-    windows = _windows(found, window)
-    repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    losing = found.where(F.size("later_firsts") > 0)
+    repeated = (_windows(found, window).groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
                 .where("earliest < latest").select("window", "earliest"))
-    hits = (windows.join(repeated, "window").where("doc_id > earliest")
+    hits = (_windows(losing.select("doc_id", "text", F.col("later_firsts").alias("firsts"),
+                                   F.col("later_lasts").alias("lasts")), window).join(repeated, "window").where("doc_id > earliest")
             .groupBy("doc_id").agg(F.collect_list("at").alias("repeated")))
-    cleaned = _cleaned(found.select("doc_id", "text").join(hits, "doc_id"), window)
+    cleaned = _cleaned(losing.select("doc_id", "text").join(hits, "doc_id"), window)
     copy = F.col("original") < F.col("doc_id")
     return (parsed.select("doc_id", "n_words", "digest").join(originals, "digest", "left")
             .join(cleaned, "doc_id", "left")
