@@ -8,6 +8,11 @@ distance 0.2 lacks at most a fifth of its n-grams, so its home is among the firs
 fifth: those n-grams are the boundary regions the document is copied to, and
 every linked pair meets in one.
 
+A linked text shares not just one but several of its smallest n-grams with its
+partner. A few more regions per document therefore allow a strict test: texts
+with fewer shared regions than any link implies are dropped unread, such as
+those that have only a common passage.
+
 Inside a region documents are the pivots: each text goes to its nearest pivot and
 to every pivot within twice the link distance of that, by the triangle
 inequality, and the parts are joined in the same way until they are small.
@@ -36,6 +41,8 @@ from quarry.llm.word_hash import LOWER, combine, hash_texts, ngrams
 WORDS = 5
 # Similarity of linked documents, in hundredths.
 LINKED = 80
+# One further region for so many n-grams.
+MORE_REGIONS = 20
 # Texts that one task compares at once; larger regions are cut into blocks.
 REGION_TEXTS = 2048
 LEAF = 256
@@ -118,8 +125,9 @@ def _described(rows: DataFrame, n: int, linked: int) -> DataFrame:
             out = []
             for s in shingle_sets([t or b"" for t in b["text"]], n):
                 most_lacking = len(s) - -(-len(s) * linked // 100)
+                more = len(s) // MORE_REGIONS
                 out.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
-                            s[:most_lacking + 1].view(np.int64)))
+                            s[:most_lacking + 1 + more].view(np.int64)))
             out = pd.DataFrame(out, columns=["n_shingles", "digest", "regions"])
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             yield out
@@ -151,13 +159,17 @@ def similar_groups(docs: DataFrame, n: int = WORDS, linked: int = LINKED,
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = written(_described(rows, n, linked), "described_documents")
     originals = (described.where("n_shingles > 0").groupBy("digest")
-                 .agg(F.min("doc_id").alias("original")))
-    uses = described.select("doc_id", F.xxhash64("digest").alias("set_key"), F.explode("regions").alias("region"))
-    shared = (uses.groupBy("region").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"))
+                 .agg(F.min("doc_id").alias("original"), F.first("n_shingles").alias("n")))
+    uses = described.select("doc_id", F.explode("regions").alias("region"))
+    shared = (uses.groupBy("region").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("region"))
-    members = written(uses.join(shared, "region").select("region", "doc_id")
-                      .join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi"),
-                      "region_members")
+    # A partner has at least ``linked`` hundredths as many n-grams, so it adds no fewer regions than this.
+    least = 1 + F.floor(F.col("n") * linked / (100 * MORE_REGIONS))
+    members = written(
+        uses.join(shared, "region").groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
+        .join(originals.select(F.col("original").alias("doc_id"), "n"), "doc_id")
+        .where(F.size("regions") >= least).select("doc_id", F.explode("regions").alias("region")),
+        "region_members")
     # Regions with the same documents are joined once.
     sizes = members.groupBy("region").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
