@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, nothing else (no spaces, no
-# fractions, no other minus signs).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# fractions, no line end, no other minus signs).
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strict_long(field: Column) -> Column:

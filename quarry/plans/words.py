@@ -13,12 +13,11 @@ from quarry.operators import words
 from quarry.plans import jobs
 from quarry.sources.sinks import read_lines, write_counts_text
 from quarry.sources.storage import run_folder
-from quarry.sources.tables import read_table, spread_rows, table_path
+from quarry.sources.tables import read_table, table_path
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_rows(
-        read_table(spark, root, "corpus_lines").select("file_name", "line_no", "landed_at", "value"))
+    return read_table(spark, root, "corpus_lines").select("file_name", "line_no", "landed_at", "value")
 
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
@@ -71,14 +70,14 @@ def sink_counts_text(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Whole job: count words, write all counts as text (replacing), return the top ten."""
-    lines = spread_rows(jobs.read_lines(spark, table_path(root, "corpus_lines"), "parquet", "value"))
+    lines = jobs.read_lines(spark, table_path(root, "corpus_lines"), "parquet", "value")
     return jobs.word_count_job(spark, lines, run_folder(spark, "word_count_job"), mode="overwrite")
 
 
 def word_count_first_delivery(spark: SparkSession, root: str) -> DataFrame:
     """(word, n) counting each file once: re-delivered copies of a file are ignored."""
     lines = read_table(spark, root, "corpus_lines").select("file_name", "landed_at", "value")
-    return words.word_count(spread_rows(words.first_deliveries(lines)).select("value"))
+    return words.word_count(words.first_deliveries(lines).select("value"))
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,6 @@ from quarry.sources.tables import (
     read_table,
     read_text_lines,
     read_vocabulary,
-    spread_rows,
     table_path,
 )
 
@@ -22,6 +21,6 @@ __all__ = [
     "Ingested", "Vocabulary", "count_lines", "ensure_checkpoint_dir", "ingest_articles",
     "ingest_postings", "parse_article_lines", "parse_posting_lines", "read_lines",
     "read_table", "read_text_lines", "read_vocabulary", "run_folder", "shared_root",
-    "spread_rows", "table_path",
+    "table_path",
     "write_counts_text",
 ]

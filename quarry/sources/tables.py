@@ -123,21 +123,3 @@ class Vocabulary:
 def read_vocabulary(spark: SparkSession, root: str) -> Vocabulary:
     return Vocabulary.from_frame(read_table(spark, root, "vocabulary"))
 
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` tasks when the scan yields fewer.
-
-    A large file stored as one row group is read by a single task; for
-    text-heavy work (splitting long texts) that task would do everything.
-    Inputs already split into enough partitions, as on a cluster, pass
-    through unchanged, so this adds a shuffle only where it pays.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)

@@ -45,10 +45,14 @@ def read_parquet_stream(spark: SparkSession, directory: str, schema: T.StructTyp
 
 def read_table_stream(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``<root>/<name>.parquet`` with its stored schema."""
+    """Stream table ``<root>/<name>.parquet``, one file or a folder of part files.
+
+    The last letter is written as a pattern, because a stream takes a plain path
+    for a folder and would find nothing in a single file.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    stream = read_parquet_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+    stream = read_parquet_stream(spark, f"{path[:-1]}[t]", schema, None, max_files_per_trigger)
     return stream.select(*columns) if columns else stream
 
 

@@ -2,53 +2,31 @@
 
 from __future__ import annotations
 
-from quarry.operators import mentions, stats, words
+from quarry.functions.numbers import strict_long
+from quarry.operators import mentions
 from quarry.sources.tables import Vocabulary
+from quarry.streaming.sources import read_table_stream
 
 
-def articles(spark, *texts):
-    return spark.createDataFrame([(f"a{i}", t) for i, t in enumerate(texts)], "title string, text string")
+def test_index_lists_each_article_of_a_term(spark):
+    df = spark.createDataFrame(
+        [("ships", "C++ steers PHP"), ("trains", "PHP\tRuby"), ("trams", "C++ C++")], "title string, text string")
+    index = mentions.inverted_index(df, Vocabulary.of(["Ruby", "PHP", "C++"]))
+    # A tab does not separate tokens.
+    assert sorted((r.term, r.title) for r in index.collect()) == [("C++", "ships"), ("C++", "trams"), ("PHP", "ships")]
 
 
-def test_single_article_count(spark):
-    df = articles(spark, "Java is a language")
-    assert mentions.term_article_count(df, "Java").first().n_articles == 1
+def test_numbers_with_line_ends_are_not_integers(spark):
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",), ("-7",), ("",), ("\u0664",)], "v string")
+    assert [r.n for r in df.select(strict_long(df.v).alias("n")).collect()] == [12, None, None, -7, None, None]
 
 
-def test_ranking_two_terms(spark):
-    df = articles(spark, "Scala is fun", "Java and Scala")
-    vocab = Vocabulary.of(["Scala", "Java"])
-    assert [tuple(r) for r in mentions.rank_terms(spark, df, vocab).collect()] == [("Scala", 2, 1), ("Java", 1, 2)]
-
-
-def test_index_and_rankings_from_it(spark):
-    df = articles(spark, "nothing here", "Scala and Java", "only Scala")
-    vocab = Vocabulary.of(["Scala", "Java"])
-    index = mentions.inverted_index(df, vocab)
-    assert sorted((r.term, r.title) for r in index.collect()) == [("Java", "a1"), ("Scala", "a1"), ("Scala", "a2")]
-    assert [tuple(r) for r in mentions.rank_terms_from_index(index).collect()] == [("Scala", 2, 1), ("Java", 1, 2)]
-    assert [tuple(r) for r in mentions.rank_terms_fused(df, vocab).collect()] == [("Scala", 2, 1), ("Java", 1, 2)]
-
-
-def test_five_terms(spark):
-    df = articles(spark, "Groovy and Erlang", "Scala or Java", "Scala", "Haskell Java", "Java")
-    vocab = Vocabulary.of(["Scala", "Java", "Groovy", "Haskell", "Erlang"])
-    ranked = [tuple(r) for r in mentions.rank_terms(spark, df, vocab).collect()]
-    assert ranked == [("Java", 3, 1), ("Scala", 2, 2), ("Erlang", 1, 3), ("Haskell", 1, 4), ("Groovy", 1, 5)]
-
-
-def test_word_count_with_separators_and_stop_words(spark):
-    # Made-up lines: mixed case, punctuation separators and seven stop words.
-    lines = spark.createDataFrame(
-        [("The Panda is eating. A panda#the bamboo!",), ("panda? Sleeping%ing and the END",)], "value string")
-    got = {r.word: r.n for r in words.word_count(
-        lines, separators=" #%?!.", stop_words=("the", "a", "an", "of", "and", "to", "in")).collect()}
-    assert got == {"panda": 3, "is": 1, "eating": 1, "bamboo": 1, "sleeping": 1, "ing": 1, "end": 1}
-    assert sum(got.values()) == 9
-
-
-def test_integer_column_sum_and_max(spark):
-    a = spark.createDataFrame([(1,), (2,), (0,)], "value bigint")
-    b = spark.createDataFrame([(3,), (7,), (2,)], "value bigint")
-    assert stats.column_sum(a, "value").first().total == 3
-    assert stats.column_max(b, "value").first().max_value == 7
+def test_table_streams_read_one_file_and_many(spark, scratch):
+    rows = spark.range(90).selectExpr("id", "cast(id as string) AS value")
+    for parts in (1, 5):
+        root = f"{scratch}/{parts}"
+        rows.repartition(parts).write.parquet(f"{root}/lines.parquet")
+        query = (read_table_stream(spark, root, "lines").writeStream.format("memory").queryName(f"lines_{parts}")
+                 .option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"lines_{parts}").count() == 90

@@ -1,9 +1,8 @@
-"""Shared output folders and input spreading."""
+"""Shared output folders and partition sizing."""
 
 from __future__ import annotations
 
 from quarry.sources.storage import run_folder, shared_root
-from quarry.sources.tables import read_table, spread_rows
 
 
 def test_run_folders_are_new_and_under_the_shared_root(spark):
@@ -12,15 +11,6 @@ def test_run_folders_are_new_and_under_the_shared_root(spark):
     assert a != b and a.startswith(root + "/quarry/job_a/")
 
 
-def test_spread_rows_only_when_too_few_splits(spark, tiny):
-    lines = read_table(spark, tiny, "corpus_lines").select("value")
-    spread = spread_rows(lines, 4)
-    assert spread.rdd.getNumPartitions() >= 4
-    assert sorted(r.value for r in spread.collect()) == sorted(r.value for r in lines.collect())
-    many = lines.repartition(6)
-    assert spread_rows(many, 4) is many
-
-
 def test_partition_sizing():
     from quarry.session import partitions_for
     assert partitions_for(0) == 8

@@ -69,14 +69,14 @@ def test_normalisation(spark):
 
 
 def test_stop_words_and_counts(spark):
-    # Made-up lines for the test: mixed case, punctuation separators and stop words.
-    lines = spark.createDataFrame([("The panda#is.eating! the PANDA?",), ("panda% a Pandas ing",)],
+    # Made-up lines for the test: a ferry timetable with stuck punctuation.
+    lines = spark.createDataFrame([("Ferry!north,ferry of THE north",), ("in? harbour.Harbour",), ("",)],
                                   "value string")
     counts = {r.word: r.n for r in words.word_count(
-        lines, separators=EXTENDED_SEPARATORS, stop_words=EXTENDED_STOP_WORDS).collect()}
-    assert counts == {"panda": 3, "is": 1, "eating": 1, "pandas": 1, "ing": 1}
+        lines, separators=" !?,.", stop_words=("of", "the", "in")).collect()}
+    assert counts == {"ferry": 2, "north": 2, "harbour": 2}
     default = {r.word: r.n for r in words.word_count(lines).collect()}
-    assert "the" not in default and default["panda#is.eating!"] == 1 and default["a"] == 1
+    assert default == {"ferry!north,ferry": 1, "of": 1, "north": 1, "in?": 1, "harbour.harbour": 1}
 
 
 def test_stop_word_variants_are_dropped(spark):
@@ -123,17 +123,14 @@ def test_sql_function_property(spark, cases):
 
 def test_rankings_on_small_articles(spark):
     arts = spark.createDataFrame(
-        [("a", "Groovy Erlang"), ("b", "Scala Java"), ("c", "Scala"), ("d", "Haskell Java"),
-         ("e", "Java")], "title string, text string")
-    vocab = Vocabulary.of(["Scala", "Java", "Groovy", "Haskell", "Erlang", "Perl"])
-    ranked = [tuple(r) for r in mentions.rank_terms(spark, arts, vocab).collect()]
-    assert ranked[0] == ("Java", 3, 1) and ranked[1] == ("Scala", 2, 2)
-    # Ties (count 1) by larger position first; zero counts last.
-    assert [t for t, _, _ in ranked[2:5]] == ["Erlang", "Haskell", "Groovy"]
-    assert ranked[5] == ("Perl", 0, 6)
-    fused = [tuple(r) for r in mentions.rank_terms_fused(arts, vocab).collect()]
-    index = [tuple(r) for r in mentions.rank_terms_from_index(mentions.inverted_index(arts, vocab)).collect()]
-    assert fused == index == [("Java", 3, 1), ("Scala", 2, 2), ("Erlang", 1, 3), ("Groovy", 1, 4), ("Haskell", 1, 5)]
+        [("p", "Perl Ruby Perl"), ("q", "CSS, PHP"), ("r", "PHP Ruby CSS"), ("s", None), ("t", "Ruby")],
+        "title string, text string")
+    vocab = Vocabulary.of(["MATLAB", "CSS", "Ruby", "Perl", "PHP"])
+    ranked = [(r.term, r.n_articles) for r in mentions.rank_terms(spark, arts, vocab).collect()]
+    # "CSS," is another token than "CSS".
+    assert ranked == [("Ruby", 3), ("PHP", 2), ("Perl", 1), ("CSS", 1), ("MATLAB", 0)]
+    fused = [(r.term, r.n_articles) for r in mentions.rank_terms_fused(arts, vocab).collect()]
+    assert fused == [("Ruby", 3), ("PHP", 2), ("CSS", 1), ("Perl", 1)]  # ties by term
 
 
 def test_bag_and_set_index_differ_on_repeats(spark):

@@ -105,9 +105,9 @@ def test_column_aggregates(spark):
     empty = spark.createDataFrame([], "score bigint")
     assert stats.column_sum(empty, "score").first().total == 0
     assert stats.column_max(empty, "score").first().max_value is None
-    vals = spark.createDataFrame([(1,), (2,), (0,), (3,), (7,), (2,)], "score bigint")
-    assert stats.column_sum(vals, "score").first().total == 15
-    assert stats.column_max(vals, "score").first().max_value == 7
+    vals = spark.createDataFrame([(-40,), (None,), (11,), (-6,)], "score bigint")
+    assert stats.column_sum(vals, "score").first().total == -35
+    assert stats.column_max(vals, "score").first().max_value == 11
     big = spark.createDataFrame([(2**40,), (2**40,)], "score bigint")
     assert stats.column_sum(big, "score").first().total == 2**41
 
