@@ -166,7 +166,8 @@ def in_training_order(docs: DataFrame, ranks: bytes, key: int = 42, length: int
 
     shards = max(1, -(-size // shard_sequences))
     stride = F.octet_length("tokens")
-    return (table.join(first, "part").withColumn("slot", slot(F.col("first") + F.col("place")))
+    return (table.join(F.broadcast(first), "part")  # a row per input task
+            .withColumn("slot", slot(F.col("first") + F.col("place")))
             .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
             .withColumn("offset", F.col("slot") % shard_sequences * stride)
             .select("slot", "shard", "offset", "doc_ids", "tokens")
