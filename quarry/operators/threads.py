@@ -9,8 +9,8 @@ and count once; since repeats are whole-row copies, de-duplication is a
 Design for skew: one question may hold a large share of all answers.
 Per-question results aggregate answers by parent_id before any join (Spark
 combines inside each task first, so the hot question shrinks to one row per
-task), and the only operator that must pair every answer with its question
-joins hot questions separately through a broadcast of their few rows.
+task). Joins that need every answer get a shuffle of their own on both sides,
+which lets adaptive execution split a hot question over several tasks.
 """
 
 from __future__ import annotations
@@ -60,52 +60,14 @@ def best_answer_by_parent(postings: DataFrame) -> DataFrame:
     return _answers(postings).groupBy("parent_id").agg(F.max("score").alias("max_answer_score"))
 
 
-# A question with more answers than this is joined on its own (see
-# ``join_question_answers``); at most MAX_HOT_QUESTIONS such questions are
-# handled that way, which bounds what is broadcast.
-HOT_ANSWERS = 2_000_000
-MAX_HOT_QUESTIONS = 10_000
-
-
-def hot_parents(answers: DataFrame, min_answers: int = HOT_ANSWERS,
-                max_keys: int = MAX_HOT_QUESTIONS) -> list[int]:
-    """Parent ids holding at least ``min_answers`` answers (at most ``max_keys`` of them).
-
-    One partial aggregate over the answers; only the few hot ids reach the
-    driver. More than ``max_keys`` hot ids means the threshold is too low
-    for the data and raises instead of broadcasting an unbounded list.
-    """
-    rows = (answers.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_answers).select("parent_id")
-            .limit(max_keys + 1).collect())
-    if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} questions hold {min_answers} answers or more")
-    return sorted(int(r.parent_id) for r in rows)
-
-
-def join_question_answers(postings: DataFrame, min_hot_answers: int = HOT_ANSWERS) -> DataFrame:
-    """One row per question and answer pair; unanswered questions and orphans drop out.
-
-    Questions with at least ``min_hot_answers`` answers are split off: their
-    few question rows are broadcast and joined to their answers where the
-    answers already are, so no single task receives all answers of a hot
-    question. All other pairs use an ordinary shuffled join.
-    """
-    q = _questions(postings, "tag", "score").select(
-        F.col("id").alias("question_id"), "tag", F.col("score").alias("question_score"))
+def join_question_answers(postings: DataFrame) -> DataFrame:
+    """One row per question and answer pair; unanswered questions and orphans drop out."""
+    q = (postings.where(F.col("post_type") == QUESTION)
+         .select(F.col("id").alias("question_id"), "tag", F.col("score").alias("question_score")).distinct())
     a = _answers(postings).dropDuplicates(["id"]).select(
         F.col("id").alias("answer_id"), F.col("parent_id").alias("question_id"),
         F.col("score").alias("answer_score"))
-    columns = ["question_id", "answer_id", "tag", "question_score", "answer_score"]
-    # Counted on the raw answer rows (a scan and a partial aggregate); repeats
-    # only nudge a count, and the de-duplication shuffle is not run twice.
-    hot = hot_parents(_answers(postings), min_hot_answers)
-    if not hot:
-        return q.join(a, "question_id", "inner").select(*columns)
-    is_hot = F.col("question_id").isin(hot)
-    hot_pairs = a.where(is_hot).join(F.broadcast(q.where(is_hot)), "question_id", "inner")
-    cold_pairs = a.where(~is_hot).join(q.where(~is_hot), "question_id", "inner")
-    return hot_pairs.select(*columns).unionByName(cold_pairs.select(*columns))
+    return q.join(a, "question_id").select("question_id", "answer_id", "tag", "question_score", "answer_score")
 
 
 def group_threads(postings: DataFrame) -> DataFrame:
@@ -139,23 +101,11 @@ def unanswered_questions(postings: DataFrame) -> DataFrame:
             .select(F.col("id").alias("question_id"), "tag", "score", "accepted_id"))
 
 
-def orphan_answers(postings: DataFrame, min_hot_answers: int = HOT_ANSWERS) -> DataFrame:
-    """(answer_id, parent_id, score) of answers whose parent is no question id.
-
-    Answers of hot parents (see ``hot_parents``) are decided by a filter on
-    the few hot ids instead of being shuffled to one task for the anti join.
-    """
-    question_ids = _questions(postings).select(F.col("id").alias("parent_id"))
-    answers = _answers(postings).dropDuplicates(["id"])
-    columns = [F.col("id").alias("answer_id"), "parent_id", "score"]
-    hot = hot_parents(_answers(postings), min_hot_answers)
-    if not hot:
-        return answers.join(question_ids, "parent_id", "left_anti").select(*columns)
-    is_hot = F.col("parent_id").isin(hot)
-    existing = [r.parent_id for r in question_ids.where(is_hot).collect()]
-    hot_orphans = answers.where(is_hot & ~F.col("parent_id").isin(existing) if existing else is_hot)
-    cold_orphans = answers.where(~is_hot).join(question_ids.where(~is_hot), "parent_id", "left_anti")
-    return hot_orphans.select(*columns).unionByName(cold_orphans.select(*columns))
+def orphan_answers(postings: DataFrame) -> DataFrame:
+    """(answer_id, parent_id, score) of answers whose parent is no question id."""
+    question_ids = postings.where(F.col("post_type") == QUESTION).select(F.col("id").alias("parent_id"))
+    return (_answers(postings).dropDuplicates(["id"]).join(question_ids, "parent_id", "left_anti")
+            .select(F.col("id").alias("answer_id"), "parent_id", "score"))
 
 
 def thread_answer_stats(postings: DataFrame) -> DataFrame:

@@ -83,26 +83,9 @@ def word_count(lines: DataFrame, separators: str = SPACE,
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-# Largest number of distinct file names whose first landing times are
-# broadcast to every task; beyond it the lines are joined by shuffle.
-MAX_BROADCAST_FILES = 2_000_000
-
-
-def first_deliveries(lines: DataFrame, file_col: str = "file_name",
-                     landed_col: str = "landed_at",
-                     max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
-    """Lines of the first delivery of each file; later re-deliveries of a name are dropped.
-
-    The earliest landing time per file name is one row per file. When there
-    are at most ``max_broadcast_files`` names (counted first), that table is
-    broadcast and the lines are filtered where they are, with no shuffle, so
-    one very large file never lands in a single task; otherwise it is a
-    shuffled semi join.
-    """
+def first_deliveries(lines: DataFrame, file_col: str = "file_name", landed_col: str = "landed_at") -> DataFrame:
+    """Lines of the first delivery of each file; later re-deliveries of a name are dropped."""
     first = lines.groupBy(file_col).agg(F.min(landed_col).alias(landed_col))
-    files = first.limit(max_broadcast_files + 1).count()
-    if files <= max_broadcast_files:
-        first = F.broadcast(first)
     return lines.join(first, [file_col, landed_col], "left_semi")
 
 

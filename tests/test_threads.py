@@ -112,31 +112,33 @@ def test_column_aggregates(spark):
     assert stats.column_sum(big, "score").first().total == 2**41
 
 
-def test_hot_questions_are_joined_apart(spark, tiny):
+def test_hot_questions_are_split(spark, tiny):
     from quarry.sources.tables import read_table
     postings = read_table(spark, tiny, "postings")
-    plain = threads.join_question_answers(postings)
-    split = threads.join_question_answers(postings, min_hot_answers=50)
-    answers = postings.where("post_type = 2 AND parent_id IS NOT NULL").dropDuplicates(["id"])
-    assert threads.hot_parents(answers, 50)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan
-
-
-def test_hot_parents_in_orphan_search(spark, postings, tiny):
-    from quarry.sources.tables import read_table
-    assert rows(threads.orphan_answers(postings, min_hot_answers=2), "answer_id") == [(7,)]
-    stored = read_table(spark, tiny, "postings")
-    assert sorted(map(tuple, threads.orphan_answers(stored, min_hot_answers=50).collect())) == \
-        sorted(map(tuple, threads.orphan_answers(stored).collect()))
+    plain = [sorted(map(tuple, f(postings).collect())) for f in (threads.join_question_answers, threads.orphan_answers)]
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        for f, rows_before in zip((threads.join_question_answers, threads.orphan_answers), plain):
+            df = f(postings)
+            assert sorted(map(tuple, df.collect())) == rows_before
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_hot_missing_parent_makes_orphans(spark):
     df = spark.createDataFrame(
         [(2, 1, 50, 1, None), (2, 2, 50, 2, None), (2, 3, 50, 3, None), (1, 4, None, 0, "Java"),
          (2, 5, 4, 1, None)], "post_type int, id bigint, parent_id bigint, score bigint, tag string")
-    got = rows(threads.orphan_answers(df, min_hot_answers=3), "answer_id")
+    got = rows(threads.orphan_answers(df), "answer_id")
     assert got == [(1,), (2,), (3,)]
 
 
