@@ -8,10 +8,10 @@ distance 0.2 lacks at most a fifth of its n-grams, so its home is among the firs
 fifth: those n-grams are the boundary regions the document is copied to, and
 every linked pair meets in one.
 
-A linked text shares not just one but several of its smallest n-grams with its
-partner. A few more regions per document therefore allow a strict test: texts
-with fewer shared regions than any link implies are dropped unread, such as
-those that have only a common passage.
+Documents with the same home are joined first, which ties most near copies
+together. After that only regions that hold several such components matter, and
+only documents that share as many n-grams with other components as a link implies.
+Those that have just a common passage are dropped before their texts are sent.
 
 Inside a region documents are the pivots: each text goes to its nearest pivot and
 to every pivot within twice the link distance of that, by the triangle
@@ -27,11 +27,11 @@ counts as one; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -148,6 +148,95 @@ def _region_links(members: DataFrame, n: int, linked: int) -> DataFrame:
     return members.groupBy("region", "block").applyInPandas(run, "high long, low long")
 
 
+def _region_blocks(members: DataFrame, sizes: DataFrame, half: int,
+                   place: Callable[[Column, Column], Column]) -> DataFrame:
+    """``members`` with the blocks of their region that ``place(own block, number of blocks)`` lists."""
+    blocks = F.when(F.col("members") <= 2 * half, F.lit(1)).otherwise(F.ceil(F.col("members") / half)).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (members.join(sizes.select("region", blocks.alias("blocks")), "region")
+            .select("region", "doc_id", F.explode(place(own, F.col("blocks"))).alias("block")))
+
+
+def _home_links(originals: DataFrame, rows: DataFrame, n: int, linked: int, half: int) -> DataFrame:
+    """Links between documents with the same home.
+
+    They tie most near copies together. A large home is cut into blocks, and some of
+    its documents go to all of them as pivots that connect the blocks.
+    """
+    homes = originals.select(F.col("home").alias("region"), "doc_id")
+    sizes = homes.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(half // PIVOTS + 1) * F.col("blocks")) == 0
+    members = _region_blocks(homes, sizes, half, lambda own, blocks: F.when(
+        pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))
+    return _region_links(members.join(rows, "doc_id"), n, linked)
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """``members`` of regions that hold several components, with the ``size`` of the region."""
+    sizes = members.groupBy("region").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size"))
+    return members.join(sizes.where("a < b").select("region", "size"), "region")
+
+
+def _all_ngrams(rows: DataFrame, n: int) -> DataFrame:
+    """(doc_id, component, region) with each n-gram of the texts as a region."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            sets = [s.view(np.int64) for s in shingle_sets(b["text"].tolist(), n)]
+            yield b[["doc_id", "component"]].assign(regions=sets)
+
+    return (rows.select("doc_id", "component", "text")
+            .mapInPandas(run, "doc_id long, component long, regions array<long>")
+            .select("doc_id", "component", F.explode("regions").alias("region")))
+
+
+def _boundary_regions(described: DataFrame, tied: DataFrame, rows: DataFrame, n: int, linked: int) -> DataFrame:
+    """(doc_id, region): where documents of different components may still link.
+
+    A partner has at least ``linked`` hundredths as many n-grams, so a document needs
+    ``least`` regions in common with other components. Those that have them are tested
+    again on all their n-grams, of which a partner holds ``linked`` hundredths. The
+    regions are then taken from the rarest n-gram on, as many as a partner can lack and
+    one more.
+    """
+    members = described.join(tied, "doc_id").select("doc_id", "component", F.explode("regions").alias("region"))
+    least = 1 + F.floor(F.col("n") * linked / (100 * MORE_REGIONS))
+    near = written(_contested(members).groupBy("doc_id").agg(F.count("*").alias("shared"))
+                   .join(tied, "doc_id").where(F.col("shared") >= least)
+                   .select("doc_id", "component", "n"), "boundary_documents")
+    members = written(_all_ngrams(rows.join(near, "doc_id"), n), "boundary_ngrams")
+    shared = (_contested(members).groupBy("doc_id")
+              .agg(F.sort_array(F.collect_list(F.struct("size", "region"))).alias("rarest"))
+              .join(near, "doc_id").withColumn("most_lacking", F.size("rarest") - F.ceil(F.col("n") * linked / 100)))
+    return written(shared.where("most_lacking >= 0").select(
+        "doc_id", F.explode(F.expr("slice(rarest, 1, int(most_lacking + 1)).region")).alias("region")), "boundary_regions")
+
+
+def _cells(members: DataFrame, half: int) -> DataFrame:
+    """(region, doc_id, block) in which every two documents with a common region meet.
+
+    Regions that overlap make one cell, to which each document goes once. Where a cell
+    would be too large for a task, its regions stay apart.
+    """
+    first = members.groupBy("region").agg(F.min("doc_id").alias("low"))
+    cells = connected_components(members.join(first, "region").select(F.col("doc_id").alias("high"), "low"))
+    cells = members.select("doc_id").distinct().join(cells.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("cell"))
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
+    cells = written(cells.join(sizes, "cell"), "cells")
+    whole = cells.where(F.col("members") <= 2 * half).select(
+        F.col("cell").alias("region"), "doc_id", F.lit(-1).alias("block"))
+    members = members.join(cells.where(F.col("members") > 2 * half).select("doc_id"), "doc_id")
+    # Regions with the same documents are joined once.
+    sizes = members.groupBy("region").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+    regions = sizes.where("members > 1").groupBy("members", "x", "y").agg(F.min("region").alias("region"))
+    return whole.union(_region_blocks(members, regions, half, lambda own, blocks: F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))))
+
+
 def similar_groups(docs: DataFrame, n: int = WORDS, linked: int = LINKED,
                    region_texts: int = REGION_TEXTS) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents connected by links.
@@ -158,33 +247,19 @@ def similar_groups(docs: DataFrame, n: int = WORDS, linked: int = LINKED,
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     described = written(_described(rows, n, linked), "described_documents")
-    originals = (described.where("n_shingles > 0").groupBy("digest")
-                 .agg(F.min("doc_id").alias("original"), F.first("n_shingles").alias("n")))
-    uses = described.select("doc_id", F.explode("regions").alias("region"))
-    shared = (uses.groupBy("region").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("region"))
-    # A partner has at least ``linked`` hundredths as many n-grams, so it adds no fewer regions than this.
-    least = 1 + F.floor(F.col("n") * linked / (100 * MORE_REGIONS))
-    members = written(
-        uses.join(shared, "region").groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
-        .join(originals.select(F.col("original").alias("doc_id"), "n"), "doc_id")
-        .where(F.size("regions") >= least).select("doc_id", F.explode("regions").alias("region")),
-        "region_members")
-    # Regions with the same documents are joined once.
-    sizes = members.groupBy("region").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
-        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
-    regions = sizes.where("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region"))
-    half = F.lit(region_texts // 2)
-    blocks = F.when(F.col("n") <= region_texts, F.lit(1)).otherwise(F.ceil(F.col("n") / half)).cast("int")
-    members = members.join(regions.select("region", blocks.alias("blocks")), "region")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pair = lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other)
-    members = members.select("region", "doc_id", F.explode(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("block"))
-    links = _region_links(members.join(rows, "doc_id"), n, linked)
+    originals = written(described.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.min(F.col("regions")[0]).alias("home")), "original_documents")
+    half = region_texts // 2
+    links = written(_home_links(originals, rows, n, linked, half), "home_links")
+    tied = connected_components(links).withColumnRenamed("node", "doc_id")
+    tied = originals.join(tied, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    members = _cells(_boundary_regions(described, tied, rows, n, linked), half)
+    links = links.union(_region_links(members.join(rows, "doc_id"), n, linked))
     components = connected_components(links).select(F.col("node").alias("original"), "component")
-    return (described.join(originals, "digest", "left").join(components, "original", "left")
+    return (described.join(originals.select("digest", F.col("doc_id").alias("original")), "digest", "left")
+            .join(components, "original", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "original", "doc_id").alias("component_id")))
 
 
