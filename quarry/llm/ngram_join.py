@@ -209,8 +209,9 @@ def _boundary_regions(described: DataFrame, tied: DataFrame, rows: DataFrame, n:
     shared = (_contested(members).groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("size", "region"))).alias("rarest"))
               .join(near, "doc_id").withColumn("most_lacking", F.size("rarest") - F.ceil(F.col("n") * linked / 100)))
-    return written(shared.where("most_lacking >= 0").select(
-        "doc_id", F.explode(F.expr("slice(rarest, 1, int(most_lacking + 1)).region")).alias("region")), "boundary_regions")
+    regions = F.expr("slice(rarest, 1, int(most_lacking + 1)).region")
+    return written(shared.where("most_lacking >= 0").select("doc_id", F.explode(regions).alias("region")),
+                   "boundary_regions")
 
 
 def _cells(members: DataFrame, half: int) -> DataFrame:
@@ -221,8 +222,8 @@ def _cells(members: DataFrame, half: int) -> DataFrame:
     """
     first = members.groupBy("region").agg(F.min("doc_id").alias("low"))
     cells = connected_components(members.join(first, "region").select(F.col("doc_id").alias("high"), "low"))
-    cells = members.select("doc_id").distinct().join(cells.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("cell"))
+    cells = (members.select("doc_id").distinct().join(cells.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("doc_id", F.coalesce("component", "doc_id").alias("cell")))
     sizes = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
     cells = written(cells.join(sizes, "cell"), "cells")
     whole = cells.where(F.col("members") <= 2 * half).select(
