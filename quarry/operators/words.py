@@ -133,13 +133,21 @@ def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16, value_col: st
 
 def approx_top_words(lines: DataFrame, k: int = 10, max_items_tracked: int = 10_000,
                      value_col: str = "value") -> DataFrame:
-    """(word, n_estimate) for the ``k`` most frequent words from a frequent-items sketch.
+    """(word, n_estimate) for the ``k`` most frequent words from frequent-items sketches.
 
-    Each task keeps at most ``max_items_tracked`` counters; sketches merge
-    across tasks. Estimates are within about 3.5 / max_items_tracked of the
-    total word count.
+    Words are dealt to 64 groups (at least ``k``) by hash, with one sketch of
+    at most ``max_items_tracked`` counters each; sketches merge across tasks.
+    Estimates are within about 3.5 / max_items_tracked of the group's word
+    count. A sketch names no word when none stands out, so each group's
+    smallest word is a candidate too, with the estimate 1.
     """
-    sketch = words(lines, value_col=value_col).agg(
-        F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return sketch.select(F.explode("top").alias("e")).select(
-        F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("n_estimate"))
+    groups = words(lines, value_col=value_col).groupBy(
+        F.pmod(F.xxhash64("word"), F.lit(max(64, k)))).agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"),
+        F.min("word").alias("least"))
+    found = F.transform("top", lambda e: F.struct(
+        e["item"].alias("word"), e["count"].cast("bigint").alias("n_estimate")))
+    least = F.array(F.struct(F.col("least").alias("word"), F.lit(1).cast("bigint").alias("n_estimate")))
+    return (groups.select(F.explode(F.concat(found, least)).alias("e")).select("e.*")
+            .groupBy("word").agg(F.max("n_estimate").alias("n_estimate"))
+            .orderBy(F.desc("n_estimate"), "word").limit(k))

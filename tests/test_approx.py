@@ -28,6 +28,18 @@ def test_top_words_within_bounds(spark, data_dir):
             assert word in got
 
 
+def test_top_words_when_every_word_occurs_once(spark):
+    lines = spark.range(200_000).selectExpr("concat('w', id) AS value")
+    got = words.approx_top_words(lines).collect()
+    assert len({r.word for r in got}) == 10
+    assert all(r.n_estimate >= 1 for r in got)
+
+
+def test_top_words_of_few_words(spark):
+    lines = spark.createDataFrame([("fig plum fig",), ("plum fig",)], "value string")
+    assert [tuple(r) for r in words.approx_top_words(lines).collect()] == [("fig", 3), ("plum", 2)]
+
+
 def test_score_quantiles_rank_bounds(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     vocab = read_vocabulary(spark, root)
