@@ -213,28 +213,24 @@ def kmeans(weighted: DataFrame, seeds: list[tuple[int, int]], max_passes: int =
     return KMeansResult(centres, passes, trace, sizes)
 
 
-def kmeans_float(weighted: DataFrame, seeds: list[tuple], max_passes: int = 1000) -> KMeansResult:
-    """Real-valued Lloyd's algorithm run to a fixed point.
+def kmeans_float(weighted: DataFrame, seeds: list[tuple]) -> KMeansResult:
+    """Real-valued Lloyd's algorithm run until a set of centres repeats.
 
     Sums are exact integers and each mean is one division, so a pass that
-    keeps every assignment reproduces the same centres bit for bit; the
-    loop stops there. Empty clusters keep their centre.
+    keeps every assignment reproduces the same centres bit for bit. Equal
+    centres always lead to equal ones, so the loop also ends where rounding
+    makes a few sets of centres alternate. Empty clusters keep their centre.
     """
     centres = [(float(x), float(y)) for x, y in seeds]
-    passes = 0
+    seen: set[tuple] = set()
     sizes: dict[int, int] = {}
-    while passes < max_passes:
-        passes += 1
+    while tuple(centres) not in seen:
+        seen.add(tuple(centres))
         sums = cluster_sums(weighted, centres, exact=False)
-        new = [(sums[i][1] / sums[i][0], sums[i][2] / sums[i][0]) if i in sums else c
-               for i, c in enumerate(centres)]
+        centres = [(sums[i][1] / sums[i][0], sums[i][2] / sums[i][0]) if i in sums else c
+                   for i, c in enumerate(centres)]
         sizes = {i: s[0] for i, s in sums.items()}
-        if new == centres:
-            break
-        centres = new
-    else:
-        raise RuntimeError(f"k-means did not reach a fixed point in {max_passes} passes")
-    return KMeansResult(centres, passes, [], sizes)
+    return KMeansResult(centres, len(seen), [], sizes)
 
 
 def centres_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:
