@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def order_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences in training order."""
-    return training_order.in_training_order(docs, training_order.read_ranks())
+    """Token sequences in training order, written as shard files."""
+    return training_order.in_shard_files(docs, training_order.read_ranks())
 
 
 STAGES = [

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.stored import read_documents, written
 from quarry.llm.word_hash import mix
+from quarry.sources.storage import run_folder
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEQUENCE_TOKENS = 512
@@ -210,6 +211,15 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                    "token_shards")
 
 
+def in_shard_files(docs: DataFrame, ranks: bytes, key: int = 42, length: int = SEQUENCE_TOKENS,
+                   shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """``in_training_order`` with its shards written to a new folder, and the ``file`` that holds each row."""
+    folder = run_folder(docs.sparkSession, "training_shards")
+    ordered = in_training_order(docs, ranks, key, length, shard_sequences)
+    files = write_shards(ordered, folder).select("shard", F.concat(F.lit(f"{folder}/"), "file").alias("file"))
+    return ordered.join(F.broadcast(files), "shard").select(*ordered.columns, "file")  # a row per shard
+
+
 def read_sequences(folder: str, slot: int, count: int, length: int = SEQUENCE_TOKENS,
                    shard_sequences: int = SHARD_SEQUENCES, dtype: str = "uint16") -> Iterator[np.ndarray]:
     """Up to ``count`` sequences from ``slot`` on, read by seeking."""
@@ -237,5 +247,5 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def ordered_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return in_training_order(read_documents(spark, folder), read_ranks())
+    """All documents as token sequences in training order, written as shard files."""
+    return in_shard_files(read_documents(spark, folder), read_ranks())

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import (contamination, license_templates, line_quality, ngram_join, repeats, source_mix, toxicity,
                         training_order, trie_model, virtual_slots)
 from quarry.llm.elias_fano import EliasFano
@@ -202,10 +203,22 @@ def test_token_shards_round_trip(docs, texts, scratch):
         assert sorted(training_order.permute(np.arange(size), size, 9)) == list(range(size))
 
 
+def test_training_order_leaves_shard_files(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for rows in (training_order.ordered_tokens(spark, scratch).collect(),
+                 corpus_pipeline.order_tokens(spark, docs, scratch).collect()):
+        assert rows
+        for r in rows:
+            with open(r.file.removeprefix("file:"), "rb") as f:
+                f.seek(r.offset)
+                assert f.read(len(r.tokens)) == bytes(r.tokens)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for result in (repeats.remove_repeats(empty), ngram_join.similar_groups(empty), line_quality.clean_lines(empty),
                    license_templates.scan_licenses(empty), source_mix.mix_sources(source_mix.sized_documents(empty)),
                    toxicity.score_documents(empty, toxicity.train(empty, labels)),
-                   training_order.in_training_order(empty, training_order.read_ranks())):
+                   training_order.in_training_order(empty, training_order.read_ranks()),
+                   training_order.in_shard_files(empty, training_order.read_ranks())):
         assert result.count() == 0
