@@ -30,6 +30,9 @@ from quarry.sources.tables import read_table
 # Labelled documents of each class that the fit reads at most.
 SAMPLE_PER_CLASS = 4000
 TOXIC = 0.7
+# Penalties that cross-validation chooses from, and the evidence from which a word bears no more than that.
+PENALTIES = (1e-6, 1e-5, 1e-4)
+CLEAR_EVIDENCE = 18.0
 ENDS = b".!?\n"
 # As PLAIN_WORDS, but a sentence's end becomes a line end.
 SENTENCES = bytes(10 if b in ENDS else c for b, c in enumerate(PLAIN_WORDS))
@@ -76,55 +79,74 @@ def _loss_gradient(x: tuple, theta: np.ndarray, y: np.ndarray, row_weight: np.nd
     return g
 
 
+def _word_uses(docs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, tuple]:
+    """The distinct words, and (sentence, word, document of each sentence) of their uses."""
+    words, index = np.unique(np.concatenate([w for w, _ in docs]), return_inverse=True)
+    uses, doc, read, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
+    for i, (w, sentence) in enumerate(docs):
+        used, number = np.unique(sentence, return_inverse=True)
+        uses.append(np.unique((number + done) * len(words) + index[read:read + len(w)]))
+        doc.append(np.full(len(used), i))
+        read, done = read + len(w), done + len(used)
+    at, word = np.divmod(np.concatenate(uses), max(len(words), 1))
+    return words, (at, word, np.concatenate(doc))
+
+
+def _evidence(x: tuple, n_words: int, y: np.ndarray) -> np.ndarray:
+    """Likelihood ratio by which each word's documents tell the classes apart."""
+    at, word, doc = x
+    in_doc, word = np.divmod(np.unique(doc[at] * n_words + word), max(n_words, 1))
+    df, n, n1 = np.bincount(word, minlength=n_words), len(y), y.sum()
+    of_toxic, expected = np.bincount(word, y[in_doc], n_words), df * n1 / n
+    part = lambda seen, e: np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(e, 1e-9)), 0)
+    return np.maximum(0, 2 * (part(of_toxic, expected) + part(df - of_toxic, df - expected)
+                              + part(n1 - of_toxic, n1 - expected)
+                              + part(n - n1 - df + of_toxic, n - n1 - df + expected)))
+
+
 def fit_sentences(docs: Sequence[tuple[np.ndarray, np.ndarray]], toxic: Sequence[int],
-                  row_weight: Sequence[float] | None = None, max_words: int = 2000,
-                  min_docs: int = 5, min_evidence: float = 24.0, l2: float = 1e-3,
-                  passes: int = 400) -> SentenceModel:
+                  row_weight: Sequence[float] | None = None, l2: float | None = None,
+                  passes: int = 150) -> SentenceModel:
     """Fit from (word hashes, sentence numbers) and a 0/1 label per document.
 
-    Words that tell the classes apart by a likelihood ratio of at least
-    ``min_evidence`` in ``min_docs`` documents or more are the features.
+    Every word is a feature. The less a word tells the classes apart, the more
+    the penalty ``l2`` holds its weight back; without ``l2``, the labels choose
+    it by cross-validation.
     """
     y = np.asarray(toxic)
-    none = SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
     if not (y == 1).any() or not (y == 0).any():
-        return none
-    distinct = [np.unique(w) for w, _ in docs]
-    size = [len(d) for d in distinct]
-    words, inverse = np.unique(np.concatenate(distinct), return_inverse=True)
-    of_toxic = np.bincount(inverse, np.repeat(y, size), len(words))
-    df, n, n1 = np.bincount(inverse, minlength=len(words)), len(y), y.sum()
-    expected = df * n1 / n
-    part = lambda seen, e: np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(e, 1e-9)), 0)
-    evidence = 2 * (part(of_toxic, expected) + part(df - of_toxic, df - expected)
-                    + part(n1 - of_toxic, n1 - expected)
-                    + part(n - n1 - df + of_toxic, n - n1 - df + expected))
-    good = np.flatnonzero((df >= min_docs) & (evidence >= min_evidence))
-    good = np.sort(good[np.argsort(-evidence[good], kind="stable")[:max_words]])
-    if not len(good):
-        return none
-    lookup = HashSet(words[good])
-    at, feature, doc, done = [], [], [], 0
-    for i, (w, sentence) in enumerate(docs):
-        if not len(w):
-            continue
-        used, number = np.unique(sentence, return_inverse=True)
-        hit, index = lookup.find(w)
-        pairs = np.unique(np.stack([number[hit] + done, index]), axis=1)
-        at.append(pairs[0])
-        feature.append(pairs[1])
-        doc.append(np.full(len(used), i))
-        done += len(used)
-    x = (np.concatenate(at), np.concatenate(feature), np.concatenate(doc))
-    weight = np.ones(n) if row_weight is None else np.asarray(row_weight, float)
+        return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
+    weight = np.ones(len(y)) if row_weight is None else np.asarray(row_weight, float)
+    if l2 is None:
+        l2 = _best_penalty(docs, y, weight, passes)
+    words, x = _word_uses(docs)
     weight = weight / weight.sum()
-    theta = np.append(np.zeros(len(lookup.values)), -6.0)
+    scale = np.append(np.minimum(_evidence(x, len(words), y) / CLEAR_EVIDENCE, 1) ** 4, 1)
+    theta = np.append(np.zeros(len(words)), -5.0)
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, passes + 1):  # Adam
-        g = _loss_gradient(x, theta, y, weight, l2 / len(theta))
+        g = scale * _loss_gradient(x, scale * theta, y, weight, 0)
+        g[:-1] += l2 * theta[:-1]
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         theta -= 0.1 * (m / (1 - 0.9 ** k)) / (np.sqrt(v / (1 - 0.99 ** k)) + 1e-8)
-    return SentenceModel(lookup.values, theta[:-1], float(theta[-1]))
+    theta *= scale
+    return SentenceModel(words, theta[:-1], float(theta[-1]))
+
+
+def _best_penalty(docs: Sequence[tuple[np.ndarray, np.ndarray]], y: np.ndarray, weight: np.ndarray,
+                  passes: int) -> float:
+    """The penalty whose models have the least log loss on the half of the labels they didn't see."""
+    half = np.zeros(len(y), np.int64)
+    for c in (0, 1):
+        half[y == c] = np.arange((y == c).sum()) % 2
+    loss = dict.fromkeys(PENALTIES, 0.0)
+    for h in (0, 1):
+        seen, unseen = np.flatnonzero(half == h), np.flatnonzero(half != h)
+        for l2 in PENALTIES:
+            scored = _scorer(fit_sentences([docs[i] for i in seen], y[seen], weight[seen], l2, passes))
+            p = np.clip([scored(*docs[i])[0] for i in unseen], 1e-6, 1 - 1e-6)
+            loss[l2] -= weight[unseen] @ np.log(np.where(y[unseen] == 1, p, 1 - p))
+    return min(PENALTIES, key=loss.get)
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
@@ -161,13 +183,13 @@ def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -
 
     ``offending`` holds the sentence's number, its probability and its text.
     """
-    scored = _scorer(model, worst)
+    scored = _scorer(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = [scored(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": [s for s, _ in out],
-                                "offending": [o for _, o in out]})
+            out = [scored(*sentence_words(t or b"")) for t in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": [s for s, _, _ in out],
+                                "offending": [_offending(t, n, p, worst) for t, (_, n, p) in zip(b["text"], out)]})
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
         run, "doc_id long, score double, offending array<struct<sentence:int,score:double,text:string>>")
@@ -175,42 +197,41 @@ def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -
 
 def toxicity_of(text: Column, model: SentenceModel) -> Column:
     """The score alone, as a column beside any others."""
-    scored = _scorer(model, 2.0)
+    scored = _scorer(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([scored(t)[0] for t in texts], dtype="float64")
+        return pd.Series([scored(*sentence_words(t or b""))[0] for t in texts], dtype="float64")
 
     return score(text.cast("binary"))
 
 
-def _scorer(model: SentenceModel, worst: float) -> Callable[[bytes | None], tuple[float, list[dict]]]:
-    lookup = HashSet(model.words)
+def _scorer(model: SentenceModel) -> Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]:
+    """Score from (word hashes, sentence numbers), with the sentences of known words and their probabilities."""
+    lookup, size = HashSet(model.words), max(len(model.words), 1)
     clean = float(np.logaddexp(0, model.bias))
 
-    def scored(text: bytes | None) -> tuple[float, list[dict]]:
-        words, sentence = sentence_words(text or b"")
+    def scored(words: np.ndarray, sentence: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         if not len(words):
-            return 0.0, []
+            return 0.0, np.zeros(0, np.int64), np.zeros(0)
         n_sentences = 1 + np.count_nonzero(np.diff(sentence))
         hit, index = lookup.find(words)
-        if not len(hit):
-            return float(-np.expm1(-n_sentences * clean)), []
-        pairs = np.unique(np.stack([sentence[hit], index]), axis=1)
-        number, at = np.unique(pairs[0], return_inverse=True)
-        z = model.bias + np.bincount(at, model.weights[pairs[1]])
+        of, word = np.divmod(np.unique(sentence[hit].astype(np.int64) * size + index), size)
+        number, at = np.unique(of, return_inverse=True)
+        z = model.bias + np.bincount(at, model.weights[word], len(number))
         risk = np.logaddexp(0, z).sum() + (n_sentences - len(number)) * clean
-        p = 1 / (1 + np.exp(-z))
-        bad = [(int(s), float(q)) for s, q in zip(number, p) if q >= worst]
-        if bad:
-            parts = re.split(rb"[.!?\n]", text)
-            bad = [{"sentence": s, "score": q, "text": parts[s].strip().decode("utf-8", "replace")}
-                   for s, q in bad]
-        return float(-np.expm1(-risk)), bad
+        return float(-np.expm1(-risk)), number, 1 / (1 + np.exp(-z))
 
     return scored
 
 
+def _offending(text: bytes | None, number: np.ndarray, p: np.ndarray, worst: float) -> list[dict]:
+    bad = np.flatnonzero(p >= worst)
+    parts = re.split(rb"[.!?\n]", text) if len(bad) else []
+    return [{"sentence": int(number[i]), "score": float(p[i]),
+             "text": parts[number[i]].strip().decode("utf-8", "replace")} for i in bad]
+
+
 def held_out() -> Column:
     """A fixed third of the ids, kept from training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

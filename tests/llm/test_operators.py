@@ -146,6 +146,17 @@ def test_toxicity_names_sentences(spark):
     assert got[900].score == got[901].score == 0
 
 
+def test_toxicity_from_few_labels():
+    # Made-up texts; "zorgle" stands for an insult.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("a calm day by the sea with friends".split(), k=6)) + " zorgle" * (i % 5 == 0)
+             for i in range(40)]
+    words = [toxicity.sentence_words(t.encode()) for t in texts]
+    model = toxicity.fit_sentences(words[:20], [int(i % 5 == 0) for i in range(20)])
+    weight = dict(zip(model.words.tolist(), model.weights))
+    assert weight[toxicity.sentence_words(b"zorgle")[0].item()] > 3
+
+
 def test_mix_reaches_targets(docs, texts):
     rows = source_mix.mix_sources(source_mix.sized_documents(docs)).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").split()) for i, t in texts.items()}
