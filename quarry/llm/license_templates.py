@@ -42,13 +42,18 @@ TEMPLATES = (
     ("bsd-2-clause", "redistribution and use in source and binary forms with or without modification "
                      "are permitted provided that the following conditions are met "
                      "[1] redistributions of source code must retain the above copyright notice"),
-    ("gpl-3", "licensed under the [terms of the] gnu general public license [as published by the free "
+    ("gpl-3", "[licensed] under the [terms of the] gnu general public license [as published by the free "
               "software foundation] [either] version 3"),
-    ("gpl-2", "licensed under the [terms of the] gnu general public license [as published by the free "
+    ("gpl-2", "[licensed] under the [terms of the] gnu general public license [as published by the free "
               "software foundation] [either] version 2"),
     ("cc-by-nc", "licensed under [a] [the] cc by nc 4 [0]"),
     ("cc-by-nc", "licensed under [a] [the] creative commons attribution noncommercial 4 [0]"),
     ("cc-by-sa", "licensed under [a] [the] cc by sa"),
+    ("cc-by-sa", "[licensed] under [a] [the] [terms of the] creative commons attribution sharealike"),
+    ("cc-by-sa", "[licensed] under [a] [the] [terms of the] creative commons attribution share alike"),
+    *(("cc-by", f"[licensed] under [a] [the] [terms of the] creative commons attribution {follows}")
+      for follows in ("license", "international", "1", "2", "3", "4")),
+    *(("cc-by", f"licensed under [a] [the] cc by {follows}") for follows in ("license", "1", "2", "3", "4")),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 [0]"),
 )
 
@@ -116,15 +121,16 @@ class TokenAutomaton:
                 return None
         return len(words) if len(self.steps) in states else None
 
-    def first_match(self, words: Sequence[bytes], joined: bytes) -> tuple[int, int] | None:
-        """(start, end) of the first accepted run of words."""
+    def matches(self, words: Sequence[bytes], joined: bytes) -> Iterator[tuple[int, int]]:
+        """(start, end) of each accepted run of words; the next one begins after the last."""
         if self.anchor not in joined:
-            return None
-        first = self.steps[0][0]
+            return
+        first = {self.steps[s][0] for s in self._closure([0]) if s < len(self.steps)}
+        done = 0
         for start, word in enumerate(words):
-            if word == first and (end := self.accepts_at(words, start)) is not None:
-                return start, end
-        return None
+            if start >= done and word in first and (end := self.accepts_at(words, start)) is not None:
+                yield start, end
+                done = end
 
 
 def phrase_starts(joined: bytes, phrase: bytes) -> list[int]:
@@ -156,7 +162,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             if found := phrase_starts(joined, phrase):
                 starts += found
                 base.add(label)
-        notices = [(a.label, *m) for a in automata if (m := a.first_match(words, joined))]
+        notices = [(a.label, *m) for a in automata for m in a.matches(words, joined)]
         labels = base | {n[0] for n in notices}
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(labels)),

@@ -178,6 +178,18 @@ def test_license_templates(spark):
     assert (run("given to a b by the owner"), run("given to by owner z"), run("given to a b c by owner")) == (7, 4, None)
 
 
+def test_every_notice_of_a_text(spark):
+    gnu = ("redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+           "Free Software Foundation, either version 3 of the License. ")
+    share = "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    rows = [(1, gnu + "More words. " + gnu), (2, share), (3, share.replace("-ShareAlike", "")),
+            (4, share.replace("ShareAlike", "NonCommercial")), (5, "Licensed under CC BY 4.0")]
+    got = {r.doc_id: r for r in license_templates.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.labels for i, r in got.items()} == {1: "gpl-3", 2: "cc-by-sa", 3: "cc-by", 4: "cc-by-nc", 5: "cc-by"}
+    assert [len(got[i].notices) for i in range(1, 6)] == [2, 1, 1, 1, 1]
+
+
 def test_line_quality(docs, texts):
     for r in line_quality.clean_lines(docs).collect():
         w = (texts[r.doc_id] or "").split()
