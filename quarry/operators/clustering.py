@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.geometry import nearest_centre, squared_distance
+from quarry.functions.geometry import WIDE, nearest_centre, nearest_within_rounding, squared_distance
 from quarry.functions.hashing import seeded_md5
-from quarry.sources.storage import ensure_checkpoint_dir
+from quarry.sources.storage import ensure_checkpoint_dir, materialize
 from quarry.sources.tables import Vocabulary
 
 DEFAULT_SPREAD = 50_000
@@ -97,17 +97,6 @@ def seed_centres(points: DataFrame, vocab: Vocabulary, k: int = DEFAULT_K,
                          "id", "x", "y")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
-
-    Used where several steps read the same derived table, so the joins
-    behind it run once and a lost executor does not send the work back to
-    the raw input.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def centres_of(seeds: DataFrame) -> list[tuple[int, int]]:
     """Driver-side list of (x, y) by cluster_id from a k-row centres table."""
     rows = seeds.select("cluster_id", "x", "y").orderBy("cluster_id").collect()
@@ -150,16 +139,30 @@ def weighted_points(points: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     return collapsed.persist()
 
 
+def _weighted_sum(axis: str) -> Column:
+    """Sum of a coordinate over weighted points, exact beyond 64 bits."""
+    return F.sum(F.col(axis).cast(WIDE) * F.col("w").cast(WIDE))
+
+
+def _sums_by(weighted: DataFrame, cluster: Column) -> dict:
+    rows = (weighted.select(cluster.alias("c"), "x", "y", "w").groupBy("c")
+            .agg(F.sum("w").alias("n"), _weighted_sum("x").alias("sx"), _weighted_sum("y").alias("sy")).collect())
+    return {r.c: (int(r.n), int(r.sx), int(r.sy)) for r in rows}
+
+
 def cluster_sums(weighted: DataFrame, centres: list[tuple], exact: bool = True) -> dict[int, tuple]:
     """{cluster_id: (n, sum_x, sum_y)} of weighted points nearest each centre."""
-    near = nearest_centre("x", "y", centres, exact).getField("cluster_id")
-    rows = (weighted.select(near.alias("c"), "x", "y", "w")
-            .groupBy("c")
-            .agg(F.sum("w").alias("n"),
-                 F.sum(F.col("x") * F.col("w")).alias("sx"),
-                 F.sum(F.col("y") * F.col("w")).alias("sy"))
-            .collect())
-    return {int(r.c): (int(r.n), int(r.sx), int(r.sy)) for r in rows}
+    return _sums_by(weighted, nearest_centre("x", "y", centres, exact).getField("cluster_id"))
+
+
+def cluster_sums_of_models(weighted: DataFrame, models: dict[int, list[tuple]]) -> dict[int, dict[int, tuple]]:
+    """``cluster_sums`` for several sets of centres in one scan of the points."""
+    places = F.array(*[F.struct(F.lit(k).alias("model"), nearest_centre("x", "y", centres)["cluster_id"].alias("c"))
+                       for k, centres in models.items()])
+    out: dict[int, dict[int, tuple]] = {k: {} for k in models}
+    for (model, c), sums in _sums_by(weighted, F.explode(places)).items():
+        out[model][c] = sums
+    return out
 
 
 def _trunc_div(a: int, b: int) -> int:
@@ -168,6 +171,12 @@ def _trunc_div(a: int, b: int) -> int:
     return q if (a >= 0) == (b > 0) else -q
 
 
+def _moved(centres: list[tuple], sums: dict[int, tuple]) -> list[tuple]:
+    """Each centre at the truncated mean of its points; those without points stay."""
+    return [(_trunc_div(sums[i][1], sums[i][0]), _trunc_div(sums[i][2], sums[i][0])) if i in sums else c
+            for i, c in enumerate(centres)]
+
+
 @dataclass
 class KMeansResult:
     centres: list[tuple]
@@ -198,8 +207,7 @@ def kmeans(weighted: DataFrame, seeds: list[tuple[int, int]], max_passes: int =
         passes += 1
         if update:
             sums = cluster_sums(weighted, centres)
-            new = [(_trunc_div(sums[i][1], sums[i][0]), _trunc_div(sums[i][2], sums[i][0]))
-                   if i in sums else c for i, c in enumerate(centres)]
+            new = _moved(centres, sums)
             sizes = {i: s[0] for i, s in sums.items()}
         else:
             new = list(centres)
@@ -213,6 +221,57 @@ def kmeans(weighted: DataFrame, seeds: list[tuple[int, int]], max_passes: int =
     return KMeansResult(centres, passes, trace, sizes)
 
 
+def kmeans_models(weighted: DataFrame, seeds: dict[int, list[tuple]], max_passes: int = MAX_PASSES,
+                  threshold: float = CONVERGENCE_THRESHOLD) -> dict[int, KMeansResult]:
+    """``kmeans`` for several sets of seeds at once; every pass scans the points once for all that still move."""
+    results = {k: KMeansResult([(int(x), int(y)) for x, y in s], 0) for k, s in seeds.items()}
+    moving = dict(results)
+    while moving:
+        for k, sums in cluster_sums_of_models(weighted, {k: r.centres for k, r in moving.items()}).items():
+            result, new = moving[k], _moved(moving[k].centres, sums)
+            movement = sum((o[0] - n[0]) ** 2 + (o[1] - n[1]) ** 2 for o, n in zip(result.centres, new))
+            result.centres, result.passes = new, result.passes + 1
+            result.sizes = {i: s[0] for i, s in sums.items()}
+            if movement < threshold or result.passes >= max_passes:
+                del moving[k]
+    return results
+
+
+def compare_models(weighted: DataFrame, models: dict[int, KMeansResult]) -> DataFrame:
+    """(k, passes, n_clusters, cost): clusters with points, and the summed squared distance to the final centres."""
+    near = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r.passes).alias("passes"),
+                              nearest_centre("x", "y", r.centres).alias("near")) for k, r in models.items()])
+    return (weighted.select(F.explode(near).alias("m"), "w").groupBy("m.k", "m.passes")
+            .agg(F.count_distinct("m.near.cluster_id").cast("int").alias("n_clusters"),
+                 F.sum(F.col("m.near.dist").cast("double") * F.col("w")).alias("cost")))
+
+
+def kmeans_float_start(weighted: DataFrame, seeds: list[tuple]) -> KMeansResult:
+    """Real-valued k-means in which rounding decides no tie, so that a start always leads to the same result.
+
+    Ends when a pass leaves every centre where it was.
+    """
+    result = KMeansResult([(float(x), float(y)) for x, y in seeds], 0)
+    seen: set[tuple] = set()
+    while tuple(result.centres) not in seen:
+        seen.add(tuple(result.centres))
+        sums = _sums_by(weighted, nearest_within_rounding("x", "y", result.centres))
+        result.centres = [(sums[i][1] / sums[i][0], sums[i][2] / sums[i][0]) if i in sums else c
+                          for i, c in enumerate(result.centres)]
+        result.passes, result.sizes = result.passes + 1, {i: s[0] for i, s in sums.items()}
+    return result
+
+
+def save_centres(spark: SparkSession, result: KMeansResult, path: str, mode: str = "errorifexists") -> None:
+    """Store fitted centres as a table (cluster_id, x, y, passes)."""
+    centres_frame(spark, result).coalesce(1).write.mode(mode).parquet(path)
+
+
+def load_centres(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The centres that ``save_centres`` stored, in order of their ids."""
+    return centres_of(spark.read.parquet(path))
+
+
 def kmeans_float(weighted: DataFrame, seeds: list[tuple]) -> KMeansResult:
     """Real-valued Lloyd's algorithm run until a set of centres repeats.
 
@@ -251,8 +310,7 @@ def cluster_means(weighted: DataFrame, centres: list[tuple], spark: SparkSession
     return (weighted.select(near.alias("cluster_id"), "x", "y", "w")
             .groupBy("cluster_id")
             .agg(F.sum("w").alias("n"),
-                 F.sum(F.col("x") * F.col("w")).alias("sx"),
-                 F.sum(F.col("y") * F.col("w")).alias("sy"))
+                 _weighted_sum("x").alias("sx"), _weighted_sum("y").alias("sy"))
             .select("cluster_id", F.col("n").cast("bigint"),
                     F.expr("sx div n").alias("x"), F.expr("sy div n").alias("y")))
 
@@ -313,6 +371,7 @@ def float_centres_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:
 __all__ = [
     "KMeansResult", "SampleTooSmall", "approx_cluster_median", "assign_clusters", "centres_frame",
     "centres_of", "cluster_means", "cluster_stats", "cluster_sums", "float_centres_frame",
-    "kmeans", "kmeans_float", "point_distances", "sample_stratified", "sample_uniform",
+    "cluster_sums_of_models", "compare_models", "kmeans", "kmeans_float", "kmeans_float_start", "kmeans_models",
+    "load_centres", "point_distances", "save_centres", "sample_stratified", "sample_uniform",
     "seed_centres", "squared_distance", "trace_frame", "weighted_points",
 ]

@@ -207,3 +207,45 @@ def term_token_frequency(spark: SparkSession, articles: DataFrame, vocab: Vocabu
             .select("term",
                     F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
                     F.coalesce("n_articles", F.lit(0)).cast("bigint").alias("n_articles")))
+
+
+def top_articles_per_term(articles: DataFrame, vocab: Vocabulary, k: int = 10) -> DataFrame:
+    """(term, rank, title, n_mentions): the ``k`` articles that mention each term most often.
+
+    Rows with the same title and text are one article. Ties go to the smaller title;
+    articles with equal titles and counts give equal rows, so their texts never need to be
+    compared, and only a digest of each text takes part in the shuffle.
+    """
+    terms = F.array(*[F.lit(t) for t in vocab.require_search_terms().distinct_terms]).cast("array<string>")
+    matched = F.filter(space_tokens(F.col("text")), lambda p: F.array_contains(terms, p))
+    per_article = (articles.select("title", F.sha2(F.col("text").cast("binary"), 256).alias("text_id"), matched.alias("m"))
+                   .select("title", "text_id", F.explode_outer(F.array_distinct("m")).alias("term"), "m")
+                   .where(F.col("term").isNotNull())
+                   .select("term", "title", "text_id",
+                           F.size(F.filter("m", lambda p: p == F.col("term"))).cast("bigint").alias("n_mentions"))
+                   .distinct())
+    order = Window.partitionBy("term").orderBy(F.desc("n_mentions"), F.asc("title"), F.asc("text_id"))
+    return (per_article.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("term", "rank", "title", "n_mentions"))
+
+
+def updated_articles(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """All ``newer`` articles, and the ``stored`` rows that they do not replace.
+
+    A stored row is replaced by a newer article with the same title; articles without a
+    title, by one that has the same text too. Everything compares exactly.
+    """
+    text = F.when(F.col("title") == "", F.col("text")).otherwise(F.lit(""))
+    keys = newer.select("title", text.alias("own_text"))
+    kept = stored.select("title", "text", text.alias("own_text")).join(keys, ["title", "own_text"], "left_anti")
+    return newer.select("title", "text").unionByName(kept.select("title", "text"))
+
+
+def ranking_changes(spark: SparkSession, before: DataFrame, after: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(term, n_before, n_after, rank_before, rank_after): the ranking of every term over two sets of articles."""
+    def ranked(articles: DataFrame, when: str) -> DataFrame:
+        return rank_terms(spark, articles, vocab).select(
+            "term", F.col("n_articles").alias(f"n_{when}"), F.col("rank").alias(f"rank_{when}"))
+
+    return ranked(before, "before").join(ranked(after, "after"), "term").select(
+        "term", "n_before", "n_after", "rank_before", "rank_after")

@@ -226,3 +226,34 @@ def repeated_posting_ids(postings: DataFrame) -> DataFrame:
     return (postings.groupBy("id", "post_type").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("id", "post_type", F.col("copies").cast("bigint")))
+
+
+def tagged_high_scores(postings: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(question_id, tag, pos, high_score): answered questions with a vocabulary tag, one row per id and tag."""
+    best = best_answer_by_parent(postings)
+    q = _questions(postings, "tag").select("id", "tag", vocab.pos_of(F.col("tag")).alias("pos")).where("pos IS NOT NULL")
+    return q.join(best, q["id"] == best["parent_id"]).select(
+        F.col("id").alias("question_id"), "tag", "pos",
+        F.greatest(F.col("max_answer_score"), F.lit(0)).cast("bigint").alias("high_score"))
+
+
+def first_answer_advantage(postings: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(term, n_questions, n_first_best, expected_first_best) per vocabulary term, zeros included.
+
+    Over questions with two answers or more: how often the first answer, the one with the
+    lowest id, has the highest score, and how often a random one would. Answers are first
+    grouped by question and score, so that a question with very many is small when its
+    scores are compared.
+    """
+    by_score = (_answers(postings).distinct().groupBy("parent_id", "score")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id")))
+    per_question = by_score.groupBy("parent_id").agg(
+        F.sum("n").alias("n_answers"), F.max(F.struct("score", "n")).alias("best"),
+        F.min(F.struct("first_id", "score")).alias("first")).where("n_answers >= 2")
+    q = _questions(postings, "tag").select("id", vocab.pos_of(F.col("tag")).alias("pos")).where("pos IS NOT NULL")
+    per_pos = q.join(per_question, q["id"] == per_question["parent_id"]).groupBy("pos").agg(
+        F.count(F.lit(1)).alias("n_questions"), F.count_if(F.expr("first.score = best.score")).alias("n_first_best"),
+        F.sum(F.expr("best.n / n_answers")).alias("expected"))
+    return vocab.frame(postings.sparkSession).join(F.broadcast(per_pos), "pos", "left").select(  # a row per term
+        "term", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_questions", "n_first_best")],
+        F.coalesce("expected", F.lit(0.0)).alias("expected_first_best"))

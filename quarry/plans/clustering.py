@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import clustering as cl
 from quarry.operators import threads
 from quarry.plans import jobs
-from quarry.sources.storage import run_folder
+from quarry.sources.storage import materialize, run_folder
 from quarry.sources.tables import Vocabulary, read_table, read_vocabulary
 
 
@@ -22,7 +22,7 @@ def _points(spark: SparkSession, root: str) -> tuple[DataFrame, Vocabulary]:
     vocab = read_vocabulary(spark, root)
     postings = read_table(spark, root, "postings").select(
         "post_type", "id", "parent_id", "score", "tag")
-    return cl.materialize(threads.post_vectors(postings, vocab)), vocab
+    return materialize(threads.post_vectors(postings, vocab)), vocab
 
 
 def _seeds(spark: SparkSession, root: str) -> tuple[DataFrame, Vocabulary, list[tuple]]:
@@ -97,6 +97,34 @@ def kmeans_float(spark: SparkSession, root: str) -> DataFrame:
     return cl.float_centres_frame(spark, result)
 
 
+def kmeans_float_start(spark: SparkSession, root: str) -> DataFrame:
+    """Real-valued k-means from the seeds, the same on every run."""
+    points, _, seeds = _seeds(spark, root)
+    return cl.float_centres_frame(spark, cl.kmeans_float_start(cl.weighted_points(points), seeds))
+
+
+CLUSTER_COUNTS = (15, 30, 45, 60, 75)
+
+
+def choose_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    """Passes, clusters in use and cost of k-means with 15 to 75 centres."""
+    points, vocab = _points(spark, root)
+    most = cl.seed_centres(points, vocab, max(CLUSTER_COUNTS))
+    per_term = max(CLUSTER_COUNTS) // len(vocab.entries)
+    all_seeds = cl.centres_of(most)  # by term, then in seeded order, so fewer seeds are the first of each term
+    seeds = {k: [c for i, c in enumerate(all_seeds) if i % per_term < k // len(vocab.entries)] for k in CLUSTER_COUNTS}
+    weighted = cl.weighted_points(points)
+    return cl.compare_models(weighted, cl.kmeans_models(weighted, seeds))
+
+
+def classify_new_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Fit clusters on ``postings``, store them, and place the answered questions of ``posting_lines`` in them."""
+    folder, (_, vocab, _, fitted) = run_folder(spark, "classify_new_questions"), _final(spark, root)
+    cl.save_centres(spark, fitted, f"{folder}/centres")
+    lines = read_table(spark, root, "posting_lines").select("line")
+    return jobs.classify_postings_job(spark, lines, vocab, f"{folder}/centres", f"{folder}/postings")[0]
+
+
 def _stats(spark: SparkSession, root: str, integer_share: bool = False) -> DataFrame:
     _, vocab, weighted, result = _final(spark, root)
     return cl.cluster_stats(weighted, result.centres, vocab, integer_share=integer_share)
@@ -166,7 +194,7 @@ def cluster_summary_spread100(spark: SparkSession, root: str) -> DataFrame:
     """
     vocab = read_vocabulary(spark, root)
     postings = read_table(spark, root, "postings").select("post_type", "id", "parent_id", "score", "tag")
-    points = cl.materialize(threads.post_vectors(postings, vocab, spread=SMALL_SPREAD))
+    points = materialize(threads.post_vectors(postings, vocab, spread=SMALL_SPREAD))
     seeds = cl.centres_of(cl.seed_centres(points, vocab, spread=SMALL_SPREAD))
     weighted = cl.weighted_points(points)
     result = cl.kmeans(weighted, seeds)

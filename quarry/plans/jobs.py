@@ -16,7 +16,7 @@ from quarry.operators import clustering as cl
 from quarry.operators import mentions, threads, words
 from quarry.sources.dumps import Ingested, ingest_articles, ingest_postings
 from quarry.sources.sinks import write_counts_text
-from quarry.sources.storage import ensure_checkpoint_dir
+from quarry.sources.storage import ensure_checkpoint_dir, materialize
 from quarry.sources.tables import Vocabulary, read_text_lines
 
 
@@ -44,6 +44,20 @@ def rank_terms_job(spark: SparkSession, dump: DataFrame, vocab: Vocabulary, fold
     return mentions.rank_terms(spark, ingested.rows, vocab), ingested
 
 
+def refresh_articles_job(spark: SparkSession, stored: DataFrame, dump: DataFrame, vocab: Vocabulary, folder: str,
+                         mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Bring stored articles up to date with a newer dump.
+
+    Writes the parsed dump with its quarantine to ``<folder>/dump`` and the updated
+    articles to ``<folder>/articles``. Returns how each term's count and rank change, and
+    the updated articles.
+    """
+    newer = ingest_articles(spark, dump, f"{folder}/dump", mode).rows
+    mentions.updated_articles(stored, newer).write.mode(mode).parquet(f"{folder}/articles")
+    updated = spark.read.parquet(f"{folder}/articles")
+    return mentions.ranking_changes(spark, stored, updated, vocab), updated
+
+
 def word_count_job(spark: SparkSession, lines: DataFrame, output_folder: str,
                    mode: str = "overwrite", k: int = 10, value_col: str = "value") -> DataFrame:
     """Count words, write every count as '(word,n)' text, return the top ``k``.
@@ -82,7 +96,7 @@ def cluster_postings_job(spark: SparkSession, posting_lines: DataFrame, vocab: V
     # Points already count each id once (questions are de-duplicated, and a
     # repeated answer cannot change a maximum), so no separate pass over all
     # postings is needed to remove repeats.
-    points = cl.materialize(
+    points = materialize(
         threads.post_vectors(ingested.rows, vocab, spread, "score" if literal else "high_score"))
     seeds = cl.centres_of(cl.seed_centres(points, vocab, k, spread, seed))
     weighted = cl.weighted_points(points)
@@ -90,3 +104,18 @@ def cluster_postings_job(spark: SparkSession, posting_lines: DataFrame, vocab: V
     summary = (cl.cluster_stats(weighted, result.centres, vocab, spread, integer_share=literal)
                .orderBy("median", "cluster_id"))
     return ClusteringRun(summary, ingested, result)
+
+
+def classify_postings_job(spark: SparkSession, posting_lines: DataFrame, vocab: Vocabulary, centres: str, folder: str,
+                          spread: int = cl.DEFAULT_SPREAD, mode: str = "errorifexists") -> tuple[DataFrame, Ingested]:
+    """Place the answered questions of new posting lines in clusters fitted earlier.
+
+    ``centres`` is a table stored by ``save_centres``; the new posts do not move it.
+    Returns (question_id, tag, high_score, cluster_id), and the postings and quarantine
+    written to ``folder``.
+    """
+    ingested = ingest_postings(spark, posting_lines, folder, mode)
+    questions = threads.tagged_high_scores(ingested.rows, vocab).select(
+        "question_id", "tag", "high_score", (F.col("pos").cast("bigint") * spread).alias("x"), F.col("high_score").alias("y"))
+    placed = cl.assign_clusters(questions, cl.load_centres(spark, centres))
+    return placed.select("question_id", "tag", "high_score", F.col("cluster_id").cast("int")), ingested

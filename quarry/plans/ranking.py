@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import mentions
+from quarry.operators import keyness, mentions
 from quarry.plans import jobs
 from quarry.sources.dumps import ingest_articles as ingest_article_dump
 from quarry.sources.storage import run_folder
@@ -98,3 +98,22 @@ def rank_terms_job(spark: SparkSession, root: str) -> DataFrame:
     ranking, _ = jobs.rank_terms_job(spark, dump, read_vocabulary(spark, root),
                                      run_folder(spark, "rank_terms_job"))
     return ranking
+
+
+def top_articles_per_term(spark: SparkSession, root: str) -> DataFrame:
+    """The ten articles that mention each vocabulary term most often."""
+    return mentions.top_articles_per_term(_articles(spark, root), read_vocabulary(spark, root))
+
+
+def language_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse ``article_dump``, then find the words that set apart the articles on each term."""
+    dump = read_table(spark, root, "article_dump").select("line")
+    articles = ingest_article_dump(spark, dump, run_folder(spark, "language_keywords_job")).rows
+    return keyness.term_keywords(articles, read_vocabulary(spark, root))
+
+
+def refresh_articles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Update ``articles`` from ``article_dump``, store the result, and compare both rankings."""
+    dump = read_table(spark, root, "article_dump").select("line")
+    return jobs.refresh_articles_job(spark, _articles(spark, root), dump, read_vocabulary(spark, root),
+                                     run_folder(spark, "refresh_articles_job"))[0]

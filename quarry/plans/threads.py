@@ -128,3 +128,8 @@ def posting_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
 def repeated_posting_ids(spark: SparkSession, root: str) -> DataFrame:
     """Posting ids stored more than once, with the number of copies."""
     return threads.repeated_posting_ids(_postings(spark, root))
+
+
+def first_answer_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Per vocabulary term: how often the first answer is a best one, and how often chance would make it so."""
+    return threads.first_answer_advantage(_postings(spark, root), read_vocabulary(spark, root))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.text import EXTENDED_SEPARATORS, EXTENDED_STOP_WORDS
-from quarry.operators import words
+from quarry.operators import keyness, words
 from quarry.plans import jobs
 from quarry.sources.sinks import read_lines, write_counts_text
 from quarry.sources.storage import run_folder
@@ -83,3 +83,15 @@ def word_count_first_delivery(spark: SparkSession, root: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     """Corpus files delivered more than once, with their first and last landing."""
     return words.redelivered_files(read_table(spark, root, "corpus_lines").select("file_name", "landed_at"))
+
+
+def word_trends_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words of each week that rose most against the week before."""
+    return keyness.word_trends(_lines(spark, root))
+
+
+def find_phrases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every two-word phrase of the corpus files with its score and return the ten best."""
+    folder = run_folder(spark, "find_phrases_job")
+    keyness.phrases(keyness.neighbour_counts(_lines(spark, root))).write.parquet(folder)
+    return keyness.top_phrases(spark.read.parquet(folder))
