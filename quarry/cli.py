@@ -17,6 +17,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import jobs
 from quarry.session import build_session
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     sw = sub.add_parser("stream-word-count",
                         help="keep running token counts of text files landing in a folder")
     sw.add_argument("--input", required=True, help="folder that text files land in")
-    sw.add_argument("--output", required=True, help="one complete snapshot per batch is written here")
+    sw.add_argument("--output", required=True, help="the complete counts are written here after every batch")
     sw.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
     sw.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     sw.add_argument("--once", action="store_true", help="process what is there now, then stop")
@@ -82,7 +83,7 @@ def run(spark: SparkSession, argv: list[str]) -> list:
             trigger_options(processing_time=args.trigger)
         query = start_snapshots(counts, args.output, args.checkpoint, name="stream_word_count", **trigger)
         await_all(query)
-        rows = latest_snapshot(spark, args.output, counts.schema).orderBy("value").collect()
+        rows = latest_snapshot(spark, args.output, counts.schema).orderBy(F.desc("count"), "value").limit(10).collect()
     else:
         lines = jobs.read_lines(spark, args.lines, args.format, "line")
         vocab = Vocabulary.from_frame(spark.read.parquet(args.vocabulary))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import has_token, register_has_token, space_tokens, terms_mentioned
+from quarry.operators.chunks import CHUNK_ROWS, chunked
 from quarry.sources.tables import Vocabulary
 
 
@@ -101,12 +102,21 @@ def index_titles_nested(articles: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(term, titles): sorted titles of all article rows mentioning each term.
 
     The list for a term holds one title per mentioning row, so its size is
-    that term's article count; use the row index for very common terms.
+    that term's article count; ``title_chunks`` has no such limit.
     """
     return (mention_pairs(articles, vocab)
             .groupBy("term").agg(F.array_sort(F.collect_list("title")).alias("titles")))
 
 
+def title_chunks(articles: DataFrame, vocab: Vocabulary, size: int = CHUNK_ROWS) -> DataFrame:
+    """(term, chunk, titles): as ``index_titles_nested``, with at most ``size`` titles in a row.
+
+    A term's rows in order of ``chunk`` hold all its titles, sorted.
+    """
+    return chunked(mention_pairs(articles, vocab), "term", ["title"], F.col("title"), size).withColumnRenamed(
+        "values", "titles")
+
+
 INVERTED_INDEX_SET_SQL = """
 WITH pairs AS (
   SELECT term, title, text

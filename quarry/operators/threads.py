@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.chunks import CHUNK_ROWS, chunked
 from quarry.sources.tables import Vocabulary
 
 QUESTION = 1
@@ -73,8 +74,8 @@ def join_question_answers(postings: DataFrame) -> DataFrame:
 def group_threads(postings: DataFrame) -> DataFrame:
     """(question_id, tag, score, answers): each answered question with its answers sorted by id.
 
-    The nested array of the largest thread must fit in one row; consumers
-    that only need per-thread figures should use the aggregates instead.
+    The nested array of the largest thread must fit in one row; ``thread_chunks`` has
+    no such limit.
     """
     answers = (_answers(postings).dropDuplicates(["id"])
                .groupBy("parent_id")
@@ -84,6 +85,17 @@ def group_threads(postings: DataFrame) -> DataFrame:
         F.col("id").alias("question_id"), "tag", "score", "answers")
 
 
+def thread_chunks(postings: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
+    """(question_id, chunk, tag, score, answers): as ``group_threads``, with at most ``size`` answers in a row.
+
+    A question's rows in order of ``chunk`` hold all its answers by id.
+    """
+    chunks = chunked(_answers(postings).dropDuplicates(["id"]), "parent_id", ["id"], F.struct("id", "score"), size)
+    q = _questions(postings, "tag", "score")
+    return q.join(chunks, q["id"] == chunks["parent_id"]).select(
+        F.col("id").alias("question_id"), "chunk", "tag", "score", F.col("values").alias("answers"))
+
+
 def best_answer_score(postings: DataFrame) -> DataFrame:
     """(question_id, tag, score, high_score): best answer score floored at 0 per answered question."""
     best = best_answer_by_parent(postings)

@@ -71,6 +71,11 @@ def index_titles_nested(spark: SparkSession, root: str) -> DataFrame:
     return mentions.index_titles_nested(_articles(spark, root), read_vocabulary(spark, root))
 
 
+def title_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted titles of mentioning article rows per term, in arrays of bounded size."""
+    return mentions.title_chunks(_articles(spark, root), read_vocabulary(spark, root))
+
+
 def rank_terms_from_set_index(spark: SparkSession, root: str) -> DataFrame:
     """Ranking by distinct mentioning articles, read off the set index."""
     return mentions.rank_terms_from_set_index(inverted_index_sql(spark, root))

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables, run until all available input is processed.
 
 Each function streams a stored table (``corpus_lines``, ``article_dump``,
-``postings``) through a restartable query with its checkpoint and output in
+``postings``, ``people_lines``) through a restartable query with its checkpoint and output in
 a new folder under the shared root, waits for the available input to be
 processed, and returns the sink's final state as a batch DataFrame. In
 production the same operators run with a processing-time trigger instead.
@@ -83,3 +83,32 @@ def stream_best_answer_score(spark: SparkSession, root: str) -> DataFrame:
     sinks.await_all(query)
     state = sinks.latest_by_key(spark, f"{run}/changes", "question_id")
     return ops.answered_from_state(state)
+
+
+def stream_daily_term_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of each vocabulary term by the day on which files landed; late files correct earlier days."""
+    run = run_folder(spark, "stream_daily_term_mentions")
+    counts = ops.daily_term_mentions(read_table_stream(spark, root, "corpus_lines", ["value", "landed_at"]),
+                                     read_vocabulary(spark, root))
+    sinks.await_all(sinks.start_snapshots(counts, f"{run}/counts", f"{run}/checkpoint"))
+    return sinks.latest_snapshot(spark, f"{run}/counts", counts.schema)
+
+
+def _people(spark: SparkSession, root: str) -> DataFrame:
+    return ops.parse_people(read_table_stream(spark, root, "people_lines", ["line"]))
+
+
+def stream_csv_source(spark: SparkSession, root: str) -> DataFrame:
+    """People parsed from CSV lines as they arrive, appended to a Parquet sink."""
+    run = run_folder(spark, "stream_csv_source")
+    people = _people(spark, root)
+    sinks.await_all(sinks.start_append(people, f"{run}/people", f"{run}/checkpoint"))
+    return spark.read.schema(people.schema).parquet(f"{run}/people")
+
+
+def stream_people_age_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running number of people per age."""
+    run = run_folder(spark, "stream_people_age_counts")
+    counts = ops.people_age_counts(_people(spark, root))
+    sinks.await_all(sinks.start_snapshots(counts, f"{run}/counts", f"{run}/checkpoint"))
+    return sinks.latest_snapshot(spark, f"{run}/counts", counts.schema)

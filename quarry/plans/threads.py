@@ -41,6 +41,11 @@ def group_threads(spark: SparkSession, root: str) -> DataFrame:
     return threads.group_threads(_postings(spark, root))
 
 
+def thread_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Each answered question with its answers in arrays of bounded size."""
+    return threads.thread_chunks(_postings(spark, root))
+
+
 def best_answer_score(spark: SparkSession, root: str) -> DataFrame:
     """Best answer score, floored at 0, of each answered question."""
     return threads.best_answer_score(_postings(spark, root))

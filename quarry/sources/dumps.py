@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.numbers import is_strict_int, is_strict_long, strict_int, strict_long
+from quarry.functions.numbers import strict_int, strict_long
 
 # Layout of an article dump line: a 14-character opening wrapper, the title,
 # the delimiter, the text, and a 16-character closing wrapper.
@@ -70,11 +70,6 @@ def parse_article_lines(lines: DataFrame, line_col: str = "line",
     )
 
 
-def _field(fields: Column, k: int) -> Column:
-    """1-based field k, null when the line has fewer fields."""
-    return F.get(fields, k - 1)
-
-
 def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Type comma-separated posting lines and flag invalid ones.
 
@@ -90,31 +85,25 @@ def parse_posting_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     raw = F.col(line_col)
     line = F.when(raw.endswith("\r"), F.expr(f"substring(`{line_col}`, 1, length(`{line_col}`) - 1)")
                   ).otherwise(raw)
-    fields = F.split(line, ",", -1)
-    f1, f2, f3, f4, f5, f6 = (_field(fields, k) for k in range(1, 7))
-
-    def optional_ok(f: Column) -> Column:
-        return (f == "") | is_strict_long(f)
-
-    reason = (F.when(raw.isNull(), F.lit("null line"))
-              .when(line == "", F.lit("empty line"))
-              .when(F.size(fields) < 5, F.lit("fewer than 5 fields"))
-              .when(~is_strict_int(f1), F.lit("bad post_type"))
-              .when(~is_strict_long(f2), F.lit("bad id"))
-              .when(~optional_ok(f3), F.lit("bad accepted_id"))
-              .when(~optional_ok(f4), F.lit("bad parent_id"))
-              .when(~is_strict_long(f5), F.lit("bad score")))
-    valid = reason.isNull()
-    return lines.select(
-        F.when(valid, strict_int(f1)).alias("post_type"),
-        F.when(valid, strict_long(f2)).alias("id"),
-        F.when(valid, strict_long(F.nullif(f3, F.lit("")))).alias("accepted_id"),
-        F.when(valid, strict_long(F.nullif(f4, F.lit("")))).alias("parent_id"),
-        F.when(valid, strict_long(f5)).alias("score"),
-        F.when(valid, F.nullif(f6, F.lit(""))).alias("tag"),
-        raw.alias("line"),
-        reason.alias("reason"),
-    )
+    # One step splits, one types and one judges. Spark keeps such steps apart, because
+    # merging them would repeat the split and the number checks in every column.
+    fields = lines.select(raw.alias("line"), F.split(line, ",", -1).alias("f"))
+    f1, f2, f3, f4, f5, f6 = (F.get("f", F.lit(k)) for k in range(6))
+    typed = fields.select(
+        "line", F.size("f").alias("n_fields"), (f1 == "").alias("blank"), strict_int(f1).alias("post_type"),
+        strict_long(f2).alias("id"), strict_long(f3).alias("accepted_id"), strict_long(f4).alias("parent_id"),
+        strict_long(f5).alias("score"), (f3 == "").alias("no_accepted"), (f4 == "").alias("no_parent"),
+        F.nullif(f6, F.lit("")).alias("tag"))
+    reason = (F.when(F.col("line").isNull(), F.lit("null line"))
+              .when((F.col("n_fields") == 1) & F.col("blank"), F.lit("empty line"))
+              .when(F.col("n_fields") < 5, F.lit("fewer than 5 fields"))
+              .when(F.col("post_type").isNull(), F.lit("bad post_type"))
+              .when(F.col("id").isNull(), F.lit("bad id"))
+              .when(F.col("accepted_id").isNull() & ~F.col("no_accepted"), F.lit("bad accepted_id"))
+              .when(F.col("parent_id").isNull() & ~F.col("no_parent"), F.lit("bad parent_id"))
+              .when(F.col("score").isNull(), F.lit("bad score")))
+    judged = typed.withColumn("reason", reason)
+    return judged.select(*[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in POSTING_COLUMNS], "line", "reason")
 
 
 POSTING_COLUMNS = ["post_type", "id", "accepted_id", "parent_id", "score", "tag"]

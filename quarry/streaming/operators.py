@@ -15,7 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import DEFAULT_STOP_WORDS, SPACE, split_pieces, terms_mentioned
+from quarry.functions.numbers import strict_int
+from quarry.functions.text import DEFAULT_STOP_WORDS, SPACE, space_tokens, split_pieces, terms_mentioned
+from quarry.functions.time import utc_date
 from quarry.operators import words as batch_words
 from quarry.sources.dumps import parse_article_lines
 from quarry.sources.tables import Vocabulary
@@ -88,6 +90,33 @@ def answered_from_state(state: DataFrame) -> DataFrame:
                     F.greatest(F.col("max_answer_score"), F.lit(0)).cast("bigint").alias("high_score")))
 
 
+def daily_term_mentions(lines: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(day, term, n_mentions, n_lines): running counts by the UTC date on which a line landed.
+
+    There is no watermark: a late line corrects its own day, however old. The state
+    holds one row for each day and term.
+    """
+    terms = F.array(*[F.lit(t) for t in vocab.distinct_terms]).cast("array<string>")
+    found = F.filter(space_tokens(F.col("value")), lambda p: F.array_contains(terms, p))
+    return (lines.select(utc_date(F.col("landed_at")).alias("day"), found.alias("found"))
+            .select("day", "found", F.explode_outer(F.array_distinct("found")).alias("term"))
+            .where(F.col("term").isNotNull())
+            .groupBy("day", "term")
+            .agg(F.sum(F.size(F.filter("found", lambda p: p == F.col("term")))).alias("n_mentions"),
+                 F.count(F.lit(1)).alias("n_lines")))
+
+
+def parse_people(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """(name, age) of each non-empty line, read as a headerless CSV record.
+
+    Double quotes enclose a field that holds a comma. Missing and empty fields are
+    null, further fields are ignored, and an age that is no plain integer is null.
+    """
+    record = F.from_csv(F.col(line_col), F.lit("name string, age string"), {"sep": ",", "quote": '"'})
+    return (lines.where(F.col(line_col) != "").select(record.alias("r"))
+            .select("r.name", strict_int(F.col("r.age")).alias("age")))
+
+
 def people_age_counts(people: DataFrame) -> DataFrame:
     """(age, n): running number of people per age; a null age is its own group."""
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("n"))

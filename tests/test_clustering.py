@@ -187,3 +187,54 @@ def test_mixed_clusters_at_small_spread(spark, data_dir):
         assert stats[cid].label == vocab.terms[top // 100]
         assert stats[cid].percent == pytest.approx(100.0 * counts[top] / len(xs))
         assert literal[cid] == (100.0 if counts[top] == len(xs) else 0.0)
+
+
+def test_scores_billions_apart_get_the_right_cluster(spark):
+    far = [0, 5_000_000_000, 9_000_000_000_000]
+    points = spark.createDataFrame([(i, 0, y) for i, y in enumerate([1, 2_400_000_000, 2_600_000_000, 8 * 10 ** 12])],
+                                   "id bigint, x bigint, y bigint")
+    got = {r.id: (r.cluster_id, r.dist) for r in cl.assign_clusters(points, [(0, y) for y in far]).collect()}
+    assert [got[i][0] for i in range(4)] == [0, 0, 1, 2]
+    assert got[3][1] == float((10 ** 12) ** 2)
+    weighted = cl.weighted_points(points)
+    assert cl.cluster_sums(weighted, [(0, y) for y in far])[0] == (2, 0, 2_400_000_001)
+    result = cl.kmeans(weighted, [(0, y) for y in far])
+    assert result.centres == [(0, 1_200_000_000), (0, 2_600_000_000), (0, 8 * 10 ** 12)] or result.passes > 1
+
+
+def test_several_models_equal_single_runs(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(i, 50_000 * rng.randrange(3), int(rng.expovariate(0.02))) for i in range(300)]
+    weighted = cl.weighted_points(spark.createDataFrame(rows, "id bigint, x bigint, y bigint"))
+    seeds = {k: [(x, y) for _, x, y in rows[:k]] for k in (3, 6, 9)}
+    models = cl.kmeans_models(weighted, seeds)
+    compared = {r.k: r for r in cl.compare_models(weighted, models).collect()}
+    for k, start in seeds.items():
+        alone = cl.kmeans(weighted, start)
+        assert (models[k].centres, models[k].passes, models[k].sizes) == (alone.centres, alone.passes, alone.sizes)
+        nearest = [min(((x - a) ** 2 + (y - b) ** 2, c) for c, (a, b) in enumerate(alone.centres)) for _, x, y in rows]
+        assert compared[k].cost == sum(d for d, _ in nearest) and compared[k].passes == alone.passes
+        assert compared[k].n_clusters == len({c for _, c in nearest})
+
+
+def test_stored_centres_place_new_questions(spark, scratch):
+    from quarry.plans import jobs
+    from quarry.sources.tables import Vocabulary
+    cl.save_centres(spark, cl.KMeansResult([(0, 0), (0, 100), (50_000, 0)], 4), f"{scratch}/centres")
+    # Made-up lines: a repeated question, one without answers, one tagged twice, a tag outside the vocabulary.
+    lines = ["1,10,,,3,Java", "1,10,,,3,Java", "2,11,,10,60", "2,12,,10,-5", "1,20,,,0,Java", "1,30,,,1,Scala",
+             "1,30,,,9,Java", "2,31,,30,-7", "1,40,,,1,Perl", "2,41,,40,1", "bad"]
+    placed, ingested = jobs.classify_postings_job(
+        spark, spark.createDataFrame([(v,) for v in lines], "line string"), Vocabulary.of(["Java", "Scala"]),
+        f"{scratch}/centres", f"{scratch}/postings")
+    assert sorted(map(tuple, placed.collect())) == [(10, "Java", 60, 1), (30, "Java", 0, 0), (30, "Scala", 0, 2)]
+    assert [r.line for r in ingested.quarantine.collect()] == ["bad"]
+
+
+def test_real_valued_means_from_a_fixed_start(spark):
+    points = spark.createDataFrame([(i, 0, y) for i, y in enumerate([0, 1, 2, 10, 11, 13, 6])], "id bigint, x bigint, y bigint")
+    result = cl.kmeans_float_start(cl.weighted_points(points), [(0, 0), (0, 12), (0, 12)])
+    # At first 6 is as near to 12 as to 0 and goes to the lower id; so do the points near the two equal centres.
+    assert result.centres == [(0, 2.25), (0, 10.5), (0, 13)] and result.sizes == {0: 4, 1: 2, 2: 1}

@@ -35,8 +35,7 @@ def test_running_counts_survive_restart(spark, scratch):
         sinks.await_all(sinks.start_snapshots(ops.running_token_counts(lines), out, ckpt))
 
     run()
-    epochs_before = len([d for d in os.listdir(out) if d.startswith("epoch=")])
-    assert epochs_before == 2
+    assert len(os.listdir(f"{out}/tables")) == 1
     write_file(inbox, "c.txt", FILES[2])
     run()
     got = {r.value: r["count"] for r in sinks.latest_snapshot(spark, out).collect()}
@@ -169,3 +168,57 @@ def test_incremental_top_words_equal_batch(spark, scratch):
     batch = spark.createDataFrame([(line,) for f in batches for line in f], "value string")
     want = [tuple(r) for r in words.top_words(words.word_count(batch), 3).collect()]
     assert got == want == [("z", 5, 1), ("y", 4, 2), ("a", 3, 3)]
+
+
+def test_snapshots_replace_each_other(spark, scratch):
+    inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/counts", f"{scratch}/ckpt"
+    for i in range(4):
+        write_file(inbox, f"{i}.txt", ["word"])
+
+    def run():
+        lines = read_text_stream(spark, inbox, max_files_per_trigger=1)
+        sinks.await_all(sinks.start_snapshots(ops.running_token_counts(lines), out, ckpt))
+        return [tuple(r) for r in sinks.latest_snapshot(spark, out).collect()]
+
+    assert run() == [("word", 4)]
+    assert sum(len(os.listdir(f"{out}/tables/{r}")) for r in os.listdir(f"{out}/tables")) == 2
+    for i in range(4, 7):
+        write_file(inbox, f"{i}.txt", ["word"])
+    assert run() == [("word", 7)]
+    # A restarted stream leaves alone what the run before it wrote.
+    assert [len(os.listdir(f"{out}/tables/{r}")) for r in os.listdir(f"{out}/tables")] == [2, 2]
+
+
+def test_late_files_correct_earlier_days(spark, scratch):
+    import datetime as dt
+
+    from quarry.sources.tables import Vocabulary
+    inbox, out, ckpt = f"{scratch}/lines", f"{scratch}/days", f"{scratch}/ck"
+    at = lambda day, hour: dt.datetime(2026, 1, day, hour, tzinfo=dt.timezone.utc)
+    # Made-up lines; the second batch is late by months, the third comes after a stop.
+    batches = [[(at(9, 0), "Java Java, Scala"), (at(9, 23), "java")], [(at(5, 1), "Java"), (at(9, 3), "Java  Java")],
+               [(at(5, 2), "Scala Java"), (at(5, 1), "Java")]]
+    schema = "landed_at timestamp, value string"
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+                  .parquet(inbox))
+        counts = ops.daily_term_mentions(stream, Vocabulary.of(["Java", "Scala"]))
+        sinks.await_all(sinks.start_snapshots(counts, out, ckpt))
+        return {(r.day.day, r.term): (r.n_mentions, r.n_lines) for r in sinks.latest_snapshot(spark, out).collect()}
+
+    for i, rows in enumerate(batches[:2]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/part{i}")
+    assert run() == {(9, "Java"): (3, 2), (9, "Scala"): (1, 1), (5, "Java"): (1, 1)}
+    spark.createDataFrame(batches[2], schema).coalesce(1).write.parquet(f"{inbox}/part2")
+    assert run() == {(9, "Java"): (3, 2), (9, "Scala"): (1, 1), (5, "Java"): (3, 3), (5, "Scala"): (1, 1)}
+
+
+def test_people_lines_are_csv_records(spark):
+    # Made-up people lines, one of each malformed kind.
+    want = {"Ann Lee,41": ("Ann Lee", 41), '"Ka, Lo",41': ("Ka, Lo", 41), "Bo,forty": ("Bo", None), "Cy, 42": ("Cy", None),
+            "name,age": ("name", None), "Di": ("Di", None), "Ed,3.5": ("Ed", None), ",7": (None, 7), "Fa,+5,extra": ("Fa", 5),
+            "Gu,-3": ("Gu", -3), "   ": ("   ", None), "Ha,٤٢": ("Ha", None), "Io,99999999999": ("Io", None), ",": (None, None),
+            '"",8': (None, 8)}
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate([*want, ""])], "i int, line string")
+    assert [tuple(r) for r in ops.parse_people(lines.coalesce(1)).collect()] == list(want.values())

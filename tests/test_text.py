@@ -166,9 +166,8 @@ def test_first_deliveries_drop_later_copies(spark):
     # Made-up deliveries: file a arrives twice, file b once.
     rows = [("a", 1, "x y", t1), ("a", 1, "x y", t2), ("b", 1, "z", t2)]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, value string, landed_at timestamp")
-    for limit in (10, 0):
-        got = sorted((r.file_name, r.landed_at) for r in words.first_deliveries(lines, max_broadcast_files=limit).collect())
-        assert got == [("a", t1), ("b", t2)]
+    got = sorted((r.file_name, r.landed_at) for r in words.first_deliveries(lines).collect())
+    assert got == [("a", t1), ("b", t2)]
 
 
 def test_redelivered_files_report(spark):

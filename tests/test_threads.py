@@ -150,3 +150,17 @@ def test_repeats_and_tag_variants(spark, postings):
         "post_type int, id bigint, tag string")
     got = {r.term: (r.n_exact, r.n_variant) for r in threads.tag_variants(df, VOCAB).collect()}
     assert got["Java"] == (1, 3) and got["Scala"] == (1, 0) and got["PHP"] == (0, 0)
+
+
+def test_hot_question_spans_chunks(spark):
+    schema = "post_type int, id bigint, accepted_id bigint, parent_id bigint, score bigint, tag string"
+    rows = [(1, q, None, None, 0, "Java") for q in (1, 2, 3)]
+    rows += [(2, 100 + i, None, 2 if i % 10 else 1, i % 7, None) for i in range(200)] + [(2, 101, None, 2, 1, None)]
+    posts = spark.createDataFrame(rows, schema).repartition(5)
+    joined: dict[int, list] = {}
+    chunks = threads.thread_chunks(posts, 25).orderBy("question_id", "chunk").collect()
+    for r in chunks:
+        assert 0 < len(r.answers) <= 25
+        joined.setdefault(r.question_id, []).extend(r.answers)
+    assert sum(r.question_id == 2 for r in chunks) >= 8
+    assert joined == {r.question_id: r.answers for r in threads.group_threads(posts).collect()}
