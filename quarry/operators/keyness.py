@@ -43,7 +43,9 @@ def term_keywords(articles: DataFrame, vocab: Vocabulary, k: int = 10) -> DataFr
     words = F.array_distinct(_words(F.coalesce("text", F.lit("")), DEFAULT_STOP_WORDS))
     counts = materialize(
         articles.select(F.array_sort(terms_mentioned(F.col("text"), vocab.distinct_terms)).alias("terms"),
-                        F.explode(F.array_append(words, F.lit(None))).alias("word"))
+                        F.array_append(words, F.lit(None)).alias("words"))
+        # In a step of its own; beside the explode, the terms would be sought again for every word.
+        .select("terms", F.explode("words").alias("word"))
         .groupBy("word", "terms").agg(F.count(F.lit(1)).alias("n")))
     n_articles = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
     by_term = counts.select("word", F.explode("terms").alias("term"), "n").groupBy("word", "term").agg(
@@ -62,9 +64,10 @@ def word_trends(lines: DataFrame, k: int = 10) -> DataFrame:
 
     Only the first delivery of each file counts. Weeks begin on Monday 00:00 UTC.
     """
-    words = F.explode(_words(F.col("value"), DEFAULT_STOP_WORDS)).alias("word")
-    counts = materialize(first_deliveries(lines).select(monday(utc_date(F.col("landed_at"))).alias("week"), words)
-                         .groupBy("week", "word").agg(F.count(F.lit(1)).alias("n")))
+    words = _words(F.col("value"), DEFAULT_STOP_WORDS)
+    counts = materialize(first_deliveries(lines)
+                         .select(monday(utc_date(F.col("landed_at"))).alias("week"), words.alias("words"))
+                         .select("week", F.explode("words").alias("word")).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n")))
     earlier = Window.orderBy("week")  # a row for each week
     weeks = counts.groupBy("week").agg(F.sum("n").alias("total")).select(
         "week", "total", F.lag("week").over(earlier).alias("previous"), F.lag("total").over(earlier).alias("previous_total"))
