@@ -23,16 +23,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import read_documents
+from quarry.functions.evidence import likelihood_ratio
+from quarry.llm.stored import read_documents, written
 from quarry.llm.word_hash import CHUNK, PLAIN_WORDS, HashSet, hash_buffer
 from quarry.sources.tables import read_table
 
 # Labelled documents of each class that the fit reads at most.
 SAMPLE_PER_CLASS = 4000
 TOXIC = 0.7
-# Penalties that cross-validation chooses from, and the evidence from which a word bears no more than that.
-PENALTIES = (1e-6, 1e-5, 1e-4)
-CLEAR_EVIDENCE = 18.0
+# Words whose documents tell the classes apart less than this, by likelihood ratio, are left out.
+LEAST_EVIDENCE = 4.0
+# What cross-validation chooses from: the evidence from which a word bears no more than the penalty, and the penalty.
+CLEAR_EVIDENCE = (8.0, 16.0, 32.0)
+PENALTIES = (1e-7, 1e-6, 1e-5)
+SHARPNESS = 4
+PASSES = 150
 ENDS = b".!?\n"
 # As PLAIN_WORDS, but a sentence's end becomes a line end.
 SENTENCES = bytes(10 if b in ENDS else c for b, c in enumerate(PLAIN_WORDS))
@@ -65,93 +70,134 @@ def sentence_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def _loss_gradient(x: tuple, theta: np.ndarray, y: np.ndarray, row_weight: np.ndarray,
-                   l2: float) -> np.ndarray:
-    """Gradient of the weighted log loss of noisy-or document probabilities."""
-    at, feature, doc = x  # feature use by sentence; document of each sentence
-    z = theta[-1] + np.bincount(at, theta[feature], len(doc))
-    p = 1 / (1 + np.exp(-z))
-    risk = np.maximum(np.bincount(doc, np.logaddexp(0, z), len(y)), 1e-9)
-    by_doc = row_weight * np.where(y == 1, -1 / np.expm1(np.minimum(risk, 50)), 1.0)
-    by_sentence = by_doc[doc] * p
-    g = np.append(np.bincount(feature, by_sentence[at], len(theta) - 1), by_sentence.sum())
-    g[:-1] += l2 * theta[:-1]
-    return g
-
-
-def _word_uses(docs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, tuple]:
-    """The distinct words, and (sentence, word, document of each sentence) of their uses."""
-    words, index = np.unique(np.concatenate([w for w, _ in docs]), return_inverse=True)
-    uses, doc, read, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
-    for i, (w, sentence) in enumerate(docs):
-        used, number = np.unique(sentence, return_inverse=True)
-        uses.append(np.unique((number + done) * len(words) + index[read:read + len(w)]))
-        doc.append(np.full(len(used), i))
-        read, done = read + len(w), done + len(used)
-    at, word = np.divmod(np.concatenate(uses), max(len(words), 1))
-    return words, (at, word, np.concatenate(doc))
-
-
-def _evidence(x: tuple, n_words: int, y: np.ndarray) -> np.ndarray:
-    """Likelihood ratio by which each word's documents tell the classes apart."""
-    at, word, doc = x
-    in_doc, word = np.divmod(np.unique(doc[at] * n_words + word), max(n_words, 1))
-    df, n, n1 = np.bincount(word, minlength=n_words), len(y), y.sum()
-    of_toxic, expected = np.bincount(word, y[in_doc], n_words), df * n1 / n
-    part = lambda seen, e: np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(e, 1e-9)), 0)
-    return np.maximum(0, 2 * (part(of_toxic, expected) + part(df - of_toxic, df - expected)
-                              + part(n1 - of_toxic, n1 - expected)
-                              + part(n - n1 - df + of_toxic, n - n1 - df + expected)))
-
-
-def fit_sentences(docs: Sequence[tuple[np.ndarray, np.ndarray]], toxic: Sequence[int],
-                  row_weight: Sequence[float] | None = None, l2: float | None = None,
-                  passes: int = 150) -> SentenceModel:
-    """Fit from (word hashes, sentence numbers) and a 0/1 label per document.
-
-    Every word is a feature. The less a word tells the classes apart, the more
-    the penalty ``l2`` holds its weight back; without ``l2``, the labels choose
-    it by cross-validation.
+@dataclass(frozen=True)
+class Sample:
+    """Labelled documents, reduced to the sentences with words that may tell the classes apart.
+
+    Sentences of one document with the same such words are one entry with a number of
+    ``times``; all others only count in ``plain``.
     """
-    y = np.asarray(toxic)
-    if not (y == 1).any() or not (y == 0).any():
-        return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
-    weight = np.ones(len(y)) if row_weight is None else np.asarray(row_weight, float)
-    if l2 is None:
-        l2 = _best_penalty(docs, y, weight, passes)
-    words, x = _word_uses(docs)
-    weight = weight / weight.sum()
-    scale = np.append(np.minimum(_evidence(x, len(words), y) / CLEAR_EVIDENCE, 1) ** 4, 1)
-    theta = np.append(np.zeros(len(words)), -5.0)
+
+    toxic: np.ndarray
+    weight: np.ndarray  # rows of the document's class that it stands for
+    plain: np.ndarray
+    document: np.ndarray  # of each entry
+    times: np.ndarray
+    words: np.ndarray
+    entry: np.ndarray  # of each use of a word
+    word: np.ndarray  # its place in ``words``
+
+    def part(self, keep: np.ndarray) -> "Sample":
+        """The documents where ``keep`` is true."""
+        number, entries = np.cumsum(keep) - 1, keep[self.document]
+        place, uses = np.cumsum(entries) - 1, entries[self.entry]
+        return Sample(self.toxic[keep], self.weight[keep], self.plain[keep], number[self.document[entries]],
+                      self.times[entries], self.words, place[self.entry[uses]], self.word[uses])
+
+    def evidence(self) -> np.ndarray:
+        """Likelihood ratio by which each word's documents tell the classes apart."""
+        size = max(len(self.words), 1)
+        in_doc, word = np.divmod(np.unique(self.document[self.entry] * size + self.word), size)
+        n, n1 = len(self.toxic), self.toxic.sum()
+        df, of_toxic = np.bincount(word, minlength=len(self.words)), np.bincount(word, self.toxic[in_doc], len(self.words))
+
+        def cell(seen: np.ndarray, row: np.ndarray, column: int) -> np.ndarray:
+            return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) * n / np.maximum(row * column, 1)), 0)
+
+        return 2 * (cell(of_toxic, df, n1) + cell(df - of_toxic, df, n - n1)
+                    + cell(n1 - of_toxic, n - df, n1) + cell(n - n1 - df + of_toxic, n - df, n - n1))
+
+
+def _fit(sample: Sample, clear: float, l2: float, passes: int = PASSES) -> SentenceModel:
+    """Weights that minimise the log loss of the documents' noisy-or probabilities.
+
+    The further a word's evidence is below ``clear``, the more the penalty holds its weight back.
+    """
+    scale = np.append(np.minimum(np.maximum(sample.evidence(), 0) / clear, 1) ** SHARPNESS, 1)
+    row_weight = sample.weight / sample.weight.sum()
+    theta = np.append(np.zeros(len(sample.words)), -5.0)
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, passes + 1):  # Adam
-        g = scale * _loss_gradient(x, scale * theta, y, weight, 0)
+        weights, bias = scale[:-1] * theta[:-1], theta[-1]
+        z = bias + np.bincount(sample.entry, weights[sample.word], len(sample.times))
+        risk = (np.bincount(sample.document, sample.times * np.logaddexp(0, z), len(sample.plain))
+                + sample.plain * np.logaddexp(0, bias))
+        by_doc = row_weight * np.where(sample.toxic == 1, -1 / np.expm1(np.clip(risk, 1e-9, 50)), 1.0)
+        by_entry = by_doc[sample.document] * sample.times / (1 + np.exp(-z))
+        g = np.append(np.bincount(sample.word, by_entry[sample.entry], len(sample.words)),
+                      by_entry.sum() + by_doc @ sample.plain / (1 + np.exp(-bias)))
+        g = scale * g
         g[:-1] += l2 * theta[:-1]
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         theta -= 0.1 * (m / (1 - 0.9 ** k)) / (np.sqrt(v / (1 - 0.99 ** k)) + 1e-8)
-    theta *= scale
-    return SentenceModel(words, theta[:-1], float(theta[-1]))
+    used = scale[:-1] * theta[:-1]
+    return SentenceModel(sample.words, used, float(theta[-1]))
+
+
+def _log_loss(model: SentenceModel, sample: Sample) -> float:
+    """Weighted log loss of a model on documents; ``sample`` has the model's words."""
+    z = model.bias + np.bincount(sample.entry, model.weights[sample.word], len(sample.times))
+    risk = (np.bincount(sample.document, sample.times * np.logaddexp(0, z), len(sample.plain))
+            + sample.plain * np.logaddexp(0, model.bias))
+    p = np.clip(-np.expm1(-risk), 1e-6, 1 - 1e-6)
+    return float(-sample.weight @ np.log(np.where(sample.toxic == 1, p, 1 - p)))
 
 
-def _best_penalty(docs: Sequence[tuple[np.ndarray, np.ndarray]], y: np.ndarray, weight: np.ndarray,
-                  passes: int) -> float:
-    """The penalty whose models have the least log loss on the half of the labels they didn't see."""
-    half = np.zeros(len(y), np.int64)
+def fit(sample: Sample) -> SentenceModel:
+    """The model of a sample, with evidence limit and penalty chosen by cross-validation on its own labels."""
+    if not (sample.toxic == 1).any() or not (sample.toxic == 0).any():
+        return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
+    half = np.zeros(len(sample.toxic), bool)
     for c in (0, 1):
-        half[y == c] = np.arange((y == c).sum()) % 2
-    loss = dict.fromkeys(PENALTIES, 0.0)
-    for h in (0, 1):
-        seen, unseen = np.flatnonzero(half == h), np.flatnonzero(half != h)
-        for l2 in PENALTIES:
-            scored = _scorer(fit_sentences([docs[i] for i in seen], y[seen], weight[seen], l2, passes))
-            p = np.clip([scored(*docs[i])[0] for i in unseen], 1e-6, 1 - 1e-6)
-            loss[l2] -= weight[unseen] @ np.log(np.where(y[unseen] == 1, p, 1 - p))
-    return min(PENALTIES, key=loss.get)
+        half[np.flatnonzero(sample.toxic == c)[::2]] = True
+    loss: dict[tuple[float, float], float] = {}
+    for seen, unseen in ((sample.part(half), sample.part(~half)), (sample.part(~half), sample.part(half))):
+        if not 0 < seen.toxic.sum() < len(seen.toxic):
+            continue
+        for clear in CLEAR_EVIDENCE:
+            for l2 in PENALTIES:
+                loss[clear, l2] = loss.get((clear, l2), 0.0) + _log_loss(_fit(seen, clear, l2), unseen)
+    return _fit(sample, *min(loss, key=loss.get))
+
+
+def _entries(uses: pd.DataFrame) -> pd.DataFrame:
+    """Uses (doc, sentence, word) as (doc, words, times): a row for each distinct set of words."""
+    sets = uses.groupby(["doc", "sentence"], sort=True)["word"].agg(lambda w: tuple(sorted(set(w)))).rename("words")
+    return sets.reset_index().groupby(["doc", "words"], sort=True).size().rename("times").reset_index()
+
+
+def _sample(documents: pd.DataFrame, entries: pd.DataFrame) -> Sample:
+    """From (toxic, weight, sentences) by document and (doc, words, times)."""
+    uses = np.array([w for own in entries["words"] for w in own], np.int64)
+    words, word = np.unique(uses.view(np.uint64), return_inverse=True)
+    document, times = (entries[c].to_numpy(np.int64) for c in ("doc", "times"))
+    sentences = documents["sentences"].to_numpy(np.int64)
+    return Sample(documents["toxic"].to_numpy(np.int64), documents["weight"].to_numpy(float),
+                  sentences - np.bincount(document, times, len(documents)), document, times, words,
+                  np.repeat(np.arange(len(entries)), entries["words"].map(len).to_numpy(np.int64)), word)
+
+
+def fit_sentences(docs: Sequence[tuple[np.ndarray, np.ndarray]], toxic: Sequence[int]) -> SentenceModel:
+    """Fit from (word hashes, sentence numbers) and a 0/1 label per document."""
+    uses = pd.DataFrame({"doc": np.repeat(np.arange(len(docs)), [len(w) for w, _ in docs]),
+                         "sentence": np.concatenate([s for _, s in docs]),
+                         "word": np.concatenate([w for w, _ in docs]).view(np.int64)})
+    documents = pd.DataFrame({"toxic": toxic, "weight": 1.0, "sentences": [len(np.unique(s)) for _, s in docs]})
+    return fit(_sample(documents, _entries(uses)))
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
           per_class: int = SAMPLE_PER_CLASS) -> SentenceModel:
-    """Fit on at most ``per_class`` toxic and other documents, chosen by a hash of the id."""
+    """Fit on at most ``per_class`` toxic and other documents, chosen by a hash of the id.
+
+    Words are counted in Spark first. Only those that may tell the classes apart go to
+    the driver, as the distinct sets in which a document's sentences hold them.
+    """
+    return fit(labelled_sample(docs, labels, usable, per_class))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
+                    per_class: int = SAMPLE_PER_CLASS) -> Sample:
     known = labels.where(F.col("toxic").isin(0, 1))
     if usable is not None:
         known = known.where(usable)
@@ -162,20 +208,28 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
     sample = F.broadcast(some[0].union(some[1]))  # 2 * per_class rows at most
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(sample, "doc_id")
 
-    def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            parts = [sentence_words(t or b"") for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "toxic": b["toxic"],
-                                "words": [w.tobytes() for w, _ in parts],
-                                "sentences": [s.astype(np.int32).tobytes() for _, s in parts]})
-
-    got = rows.mapInPandas(featured, "doc_id long, toxic int, words binary, sentences binary").toPandas()
-    got = got.sort_values("doc_id", kind="stable")
-    used = got["toxic"].value_counts().to_dict()
-    return fit_sentences(
-        [(np.frombuffer(w, np.uint64), np.frombuffer(s, np.int32))
-         for w, s in zip(got["words"], got["sentences"])],
-        got["toxic"].to_numpy(), [total[c] / used[c] for c in got["toxic"]])
+            for doc_id, toxic, text in zip(b["doc_id"], b["toxic"], b["text"]):
+                words, sentence = sentence_words(text or b"")
+                yield pd.DataFrame({"doc_id": [doc_id], "toxic": [toxic], "sentences": [len(np.unique(sentence))],
+                                    "uses": [[*zip(sentence.tolist(), words.view(np.int64).tolist())]]})
+
+    texts = written(rows.mapInPandas(
+        sentences, "doc_id long, toxic int, sentences long, uses array<struct<sentence:long,word:long>>"), "labelled_texts")
+    documents = texts.select("doc_id", "toxic", "sentences").toPandas().sort_values("doc_id", ignore_index=True)
+    n = {c: int((documents["toxic"] == c).sum()) for c in (0, 1)}
+    documents["weight"] = documents["toxic"].map({c: total[c] / max(n[c], 1) for c in total})
+    in_docs = (texts.select("toxic", F.explode(F.array_distinct("uses.word")).alias("word")).groupBy("word")
+               .agg(*[F.count_if(F.col("toxic") == c).alias(f"of{c}") for c in (0, 1)]))
+    telling = in_docs.where(likelihood_ratio(F.col("of1"), F.lit(n[1]), F.col("of0"), F.lit(n[0])) >= LEAST_EVIDENCE)
+    entries = (texts.select("doc_id", F.explode("uses").alias("u")).select("doc_id", "u.*")
+               .join(telling.select("word"), "word").groupBy("doc_id", "sentence")
+               .agg(F.array_sort(F.collect_set("word")).alias("words"))
+               .groupBy("doc_id", "words").agg(F.count("*").alias("times")).toPandas())
+    entries["doc"] = np.searchsorted(documents["doc_id"], entries["doc_id"])
+    entries["words"] = entries["words"].map(tuple)
+    return _sample(documents, entries.sort_values(["doc", "words"], ignore_index=True))
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -> DataFrame:

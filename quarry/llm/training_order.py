@@ -184,11 +184,13 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is a path or address that every executor can write to. A file
     appears under its name only when it is complete, so a repeated task replaces
-    it whole. Returns (shard, file, sequences).
+    it whole. The task that writes a sequence also reports its place, so tokens are put
+    in order once and afterwards are only in the files. Returns (slot, shard, offset,
+    doc_ids, file).
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
-        attempt, done, shard, out = TaskContext.get().taskAttemptId(), [], None, None
+        attempt, shard, out = TaskContext.get().taskAttemptId(), None, None
 
         def close() -> None:
             if out is not None:
@@ -201,23 +203,21 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                 if number != shard:
                     close()
                     shard, out = number, store.open_output_stream(f"{root}/.{attempt}-{shard_name(number)}")
-                    done.append([number, shard_name(number), 0])
-                out.write(b"".join(rows["tokens"]))
-                done[-1][2] += len(rows)
+                for tokens in rows["tokens"]:
+                    out.write(tokens)
+            b["file"] = [f"{folder}/{shard_name(n)}" for n in b["shard"]]
+            yield b.drop(columns="tokens")
         close()
-        yield pd.DataFrame(done, columns=["shard", "file", "sequences"])
 
-    return written(ordered.select("shard", "tokens").mapInPandas(write, "shard int, file string, sequences long"),
+    return written(ordered.mapInPandas(write, "slot long, shard int, offset long, doc_ids array<long>, file string"),
                    "token_shards")
 
 
 def in_shard_files(docs: DataFrame, ranks: bytes, key: int = 42, length: int = SEQUENCE_TOKENS,
                    shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """``in_training_order`` with its shards written to a new folder, and the ``file`` that holds each row."""
-    folder = run_folder(docs.sparkSession, "training_shards")
-    ordered = in_training_order(docs, ranks, key, length, shard_sequences)
-    files = write_shards(ordered, folder).select("shard", F.concat(F.lit(f"{folder}/"), "file").alias("file"))
-    return ordered.join(F.broadcast(files), "shard").select(*ordered.columns, "file")  # a row per shard
+    """``in_training_order``, with the tokens written to shard files in a new folder."""
+    return write_shards(in_training_order(docs, ranks, key, length, shard_sequences),
+                        run_folder(docs.sparkSession, "training_shards"))
 
 
 def read_sequences(folder: str, slot: int, count: int, length: int = SEQUENCE_TOKENS,

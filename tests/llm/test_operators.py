@@ -215,7 +215,7 @@ def test_token_shards_round_trip(docs, texts, scratch):
     ordered = training_order.in_training_order(docs, ranks, length=16, shard_sequences=50)
     files = training_order.write_shards(ordered, f"file://{scratch}/shards")
     rows = ordered.orderBy("slot").collect()
-    assert [r.slot for r in rows] == list(range(len(rows))) and sum(r.sequences for r in files.collect()) == len(rows)
+    assert [r.slot for r in rows] == list(range(len(rows))) == sorted(r.slot for r in files.collect())
     read = [s.tobytes() for s in training_order.read_sequences(f"file://{scratch}/shards", 45, 20, 16, 50)]
     assert read == [bytes(r.tokens) for r in rows[45:65]]
     bpe = training_order.Encoder(ranks)
@@ -228,13 +228,33 @@ def test_token_shards_round_trip(docs, texts, scratch):
 
 def test_training_order_leaves_shard_files(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
-    for rows in (training_order.ordered_tokens(spark, scratch).collect(),
-                 corpus_pipeline.order_tokens(spark, docs, scratch).collect()):
-        assert rows
+    stride, stored = 2 * training_order.SEQUENCE_TOKENS, spark.read.parquet(f"{scratch}/documents.parquet")
+    for source, rows in ((stored, training_order.ordered_tokens(spark, scratch).collect()),
+                         (docs, corpus_pipeline.order_tokens(spark, docs, scratch).collect())):
+        want = Counter((r.slot, bytes(r.tokens)) for r in
+                       training_order.in_training_order(source, training_order.read_ranks()).collect())
+        read = Counter()
         for r in rows:
             with open(r.file.removeprefix("file:"), "rb") as f:
                 f.seek(r.offset)
-                assert f.read(len(r.tokens)) == bytes(r.tokens)
+                read[r.slot, f.read(stride)] += 1
+        assert read == want
+
+
+def test_pipeline_keeps_one_row_of_repeated_ids_and_null_ids(spark, scratch):
+    rng = random.Random(9)
+    prose = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(60))
+    # Made-up rows: an id delivered four times, one id with two texts, and equal and other texts without an id.
+    shared, lone, other = prose(), prose(), prose()
+    rows = [(1, shared)] * 4 + [(2, prose()), (2, prose()), (None, lone), (None, lone), (None, other), (3, shared), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in rows], "doc_id long, text string, source string, lang string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    ids = Counter(r.doc_id for r in kept.collect())
+    assert ids == {1: 1, 2: 1, None: 2, 4: 1, 5: 1}
+    kept.write.parquet(f"{scratch}/kept")
+    mixed = Counter(r.text for r in corpus_pipeline.mix(spark, spark.read.parquet(f"{scratch}/kept"), scratch).collect())
+    assert mixed[lone] >= 1 and mixed[other] >= 1 and max(mixed.values()) <= 2
 
 
 def test_empty_tables(spark, empty):
