@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,30 +161,20 @@ def fit(sample: Sample) -> SentenceModel:
     return _fit(sample, *min(loss, key=loss.get))
 
 
-def _entries(uses: pd.DataFrame) -> pd.DataFrame:
-    """Uses (doc, sentence, word) as (doc, words, times): a row for each distinct set of words."""
-    sets = uses.groupby(["doc", "sentence"], sort=True)["word"].agg(lambda w: tuple(sorted(set(w)))).rename("words")
-    return sets.reset_index().groupby(["doc", "words"], sort=True).size().rename("times").reset_index()
-
-
-def _sample(documents: pd.DataFrame, entries: pd.DataFrame) -> Sample:
-    """From (toxic, weight, sentences) by document and (doc, words, times)."""
-    uses = np.array([w for own in entries["words"] for w in own], np.int64)
+def _sample(documents: pd.DataFrame, doc: np.ndarray, times: np.ndarray, sizes: np.ndarray, uses: np.ndarray) -> Sample:
+    """From (toxic, weight, sentences) by document, and its entries with the number and hashes of their words."""
     words, word = np.unique(uses.view(np.uint64), return_inverse=True)
-    document, times = (entries[c].to_numpy(np.int64) for c in ("doc", "times"))
-    sentences = documents["sentences"].to_numpy(np.int64)
-    return Sample(documents["toxic"].to_numpy(np.int64), documents["weight"].to_numpy(float),
-                  sentences - np.bincount(document, times, len(documents)), document, times, words,
-                  np.repeat(np.arange(len(entries)), entries["words"].map(len).to_numpy(np.int64)), word)
+    plain = documents["sentences"].to_numpy(np.int64) - np.bincount(doc, times, len(documents))
+    return Sample(documents["toxic"].to_numpy(np.int64), documents["weight"].to_numpy(float), plain, doc, times, words,
+                  np.repeat(np.arange(len(doc)), sizes), word)
 
 
 def fit_sentences(docs: Sequence[tuple[np.ndarray, np.ndarray]], toxic: Sequence[int]) -> SentenceModel:
     """Fit from (word hashes, sentence numbers) and a 0/1 label per document."""
-    uses = pd.DataFrame({"doc": np.repeat(np.arange(len(docs)), [len(w) for w, _ in docs]),
-                         "sentence": np.concatenate([s for _, s in docs]),
-                         "word": np.concatenate([w for w, _ in docs]).view(np.int64)})
+    entries = [(i, np.unique(w[s == n])) for i, (w, s) in enumerate(docs) for n in np.unique(s)]
     documents = pd.DataFrame({"toxic": toxic, "weight": 1.0, "sentences": [len(np.unique(s)) for _, s in docs]})
-    return fit(_sample(documents, _entries(uses)))
+    return fit(_sample(documents, np.array([i for i, _ in entries]), np.ones(len(entries), np.int64),
+                       np.array([len(w) for _, w in entries]), np.concatenate([w for _, w in entries]).view(np.int64)))
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
@@ -226,10 +217,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None =
     entries = (texts.select("doc_id", F.explode("uses").alias("u")).select("doc_id", "u.*")
                .join(telling.select("word"), "word").groupBy("doc_id", "sentence")
                .agg(F.array_sort(F.collect_set("word")).alias("words"))
-               .groupBy("doc_id", "words").agg(F.count("*").alias("times")).toPandas())
-    entries["doc"] = np.searchsorted(documents["doc_id"], entries["doc_id"])
-    entries["words"] = entries["words"].map(tuple)
-    return _sample(documents, entries.sort_values(["doc", "words"], ignore_index=True))
+               .groupBy("doc_id", "words").agg(F.count("*").alias("times")).orderBy("doc_id", "words").toArrow())
+    doc_id, times = (entries[c].to_numpy().astype(np.int64) for c in ("doc_id", "times"))
+    return _sample(documents, np.searchsorted(documents["doc_id"], doc_id), times,
+                   pc.list_value_length(entries["words"]).to_numpy().astype(np.int64),
+                   pc.list_flatten(entries["words"]).to_numpy().astype(np.int64))
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, worst: float = 0.5) -> DataFrame:
