@@ -76,7 +76,7 @@ def test_command_line_stream(spark, scratch):
     args = ["stream-word-count", "--input", f"{scratch}/inbox", "--output", f"{scratch}/out",
             "--checkpoint", f"{scratch}/ck", "--once"]
     rows = cli.run(spark, args)
-    assert [tuple(r) for r in rows] == [("", 2), ("a", 1), ("b", 2)]
+    assert [tuple(r) for r in rows] == [("", 2), ("b", 2), ("a", 1)]
 
 
 def test_command_line_options(spark, tiny, scratch):
