@@ -20,6 +20,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 SEQUENCE_TOKENS = 512
 SHARD_SEQUENCES = 32768
 KNOWN_WORDS = 300_000
+WRITE_ROUNDS = 3
 ROUNDS = 6
 
 
@@ -215,9 +217,15 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
 def in_shard_files(docs: DataFrame, ranks: bytes, key: int = 42, length: int = SEQUENCE_TOKENS,
                    shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """``in_training_order``, with the tokens written to shard files in a new folder."""
-    return write_shards(in_training_order(docs, ranks, key, length, shard_sequences),
-                        run_folder(docs.sparkSession, "training_shards"))
+    """``in_training_order``, with the tokens written to shard files in a new folder.
+
+    Shards are written in a few rounds. The shuffle files of a round go before the next
+    one starts, so that only a part of all tokens lies in the shuffle at a time.
+    """
+    folder = run_folder(docs.sparkSession, "training_shards")
+    ordered = in_training_order(docs, ranks, key, length, shard_sequences)
+    return reduce(DataFrame.unionByName,
+                  [write_shards(ordered.where(F.col("shard") % WRITE_ROUNDS == r), folder) for r in range(WRITE_ROUNDS)])
 
 
 def read_sequences(folder: str, slot: int, count: int, length: int = SEQUENCE_TOKENS,
