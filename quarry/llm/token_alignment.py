@@ -8,7 +8,7 @@ one is a group that cannot be divided. All stretches of one depth are searched a
 Tokens that share a group are linked, and the links of all texts together say which
 tokens correspond.
 
-Texts are worked on in blocks of a few megabytes. A block remembers each linked pair once,
+Texts are worked on in blocks of about two megabytes. A block remembers each linked pair once,
 with the documents that hold it, so that only distinct pairs cross the network to be
 counted and only their counts return.
 
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from quarry.llm.stored import read_documents, written
 from quarry.llm.training_order import SPLIT_PATTERN
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Tokens searched for cuts at once, so that they stay in the processor's cache.
 SEARCHED_TOKENS = 20_000
 # Distinct words that are encoded together.
