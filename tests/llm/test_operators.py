@@ -105,16 +105,65 @@ def test_elias_fano_finds_members_only():
         assert EliasFano.encode(values, limit).opened().find(queries).tolist() == [place.get(int(q), -1) for q in queries]
 
 
-def test_trie_scores(docs, texts):
+def plain_log_p(before, context, word, grams, words, n_tokens):
+    """log10 p of ``word``, from (context, before) -> word counts and word counts."""
+    d = trie_model.DISCOUNT
+    alone = (words[word] - d if words[word] else d * len(words)) / n_tokens
+    if context is None:
+        return math.log10(alone)
+    short, long = Counter(), Counter()
+    for (c, b, w), n in grams.items():
+        if c == context:
+            short[w] += n
+            if b == before:
+                long[w] += n
+    left = lambda counts: d * len(counts) / sum(counts.values()) if counts else 1
+    shorter = (short[word] - d) / sum(short.values()) if short[word] else left(short) * alone
+    return math.log10((long[word] - d) / sum(long.values()) + left(long) * shorter if long[word] else left(long) * shorter)
+
+
+@pytest.mark.parametrize("chunk, bucket", [(2_000_000, 2_000_000), (300, 700)])
+def test_trie_scores(docs, texts, chunk, bucket):
+    from pyspark.sql import functions as F
+    training = F.col("doc_id") % 4 != 1
+    again = docs.where("doc_id in (4, 5)").withColumn("doc_id", F.lit(4).cast("long"))  # repeated ids and rows
+    rows = docs.unionByName(again).unionByName(again)
+    learnt = rows.where(training).select(F.col("text").cast("binary").alias("text"))
+    model, counts = trie_model.train(learnt)
+    split = lambda t: [*(t or "").lower().split(), None]
+    words, grams = Counter(), Counter()
+    for r in learnt.collect():
+        ws = split(bytes(r.text).decode() if r.text else "")
+        words.update(ws)
+        grams.update((ws[i - 1], ws[i - 2] if i > 1 else "", ws[i]) for i in range(1, len(ws)))
+    n, v = sum(words.values()), len(words)
+    want = Counter()
+    for i, t in [*texts.items(), *[(4, texts[i]) for i in (4, 5, 4, 5)]]:
+        ws = split(t)
+        base = sum(math.log10((words[w] + 1) / (n + v + 1)) for w in ws)
+        if i < 12 or i > 19:
+            score = sum(plain_log_p(ws[k - 2] if k > 1 else "", ws[k - 1] if k else None, w, grams, words, n)
+                        for k, w in enumerate(ws))
+            want[i, len(ws), sum(w in words for w in ws), round(base, 3), round(score / len(ws), 2)] += 1
+    got = Counter()
+    for r in trie_model.score_texts(rows, training, model, counts, bucket_size=bucket, chunk_size=chunk).collect():
+        if r.doc_id < 12 or r.doc_id > 19:
+            got[r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 3), round(r.score / r.n_tokens, 2)] += 1
+    close = lambda a, b: a[:3] == b[:3] and abs(a[3] - b[3]) < 0.01 and abs(a[4] - b[4]) < 0.011
+    assert sum(got.values()) == sum(want.values())
+    for a, b in zip(sorted(got.elements()), sorted(want.elements())):
+        assert close(a, b)
+
+
+def test_common_contexts_are_divided(docs):
+    """The words before a common word then decide what it predicts; nothing else changes."""
     from pyspark.sql import functions as F
     model, counts = trie_model.train(docs.select(F.col("text").cast("binary").alias("text")))
-    split = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
-    c = Counter(w for ws in split.values() for w in ws)
-    n, v = sum(c.values()), len(c)
-    for r in trie_model.score_texts(docs, model, counts).collect():
-        base = sum(math.log10((c[w] + 1) / (n + v + 1)) for w in split[r.doc_id])
-        assert (r.n_tokens, r.n_known) == (len(split[r.doc_id]),) * 2
-        assert r.base_score == pytest.approx(base) and r.score <= 0
+    whole, divided = ({r.doc_id: r for r in trie_model.score_texts(docs, F.lit(True), model, counts, size).collect()}
+                      for size in (10 ** 6, 3))
+    for i, r in whole.items():
+        assert divided[i].n_known == r.n_known and divided[i].base_score == pytest.approx(r.base_score)
+        assert divided[i].score <= 0 and abs(divided[i].score - r.score) <= 0.5 * r.n_tokens
 
 
 def test_leaks_of_edited_copies(spark, docs, texts):
@@ -258,6 +307,9 @@ def test_pipeline_keeps_one_row_of_repeated_ids_and_null_ids(spark, scratch):
 
 
 def test_empty_tables(spark, empty):
+    from pyspark.sql import functions as F
+    model, counts = trie_model.train(empty.select(F.col("text").cast("binary").alias("text")))
+    assert trie_model.score_texts(empty, F.lit(True), model, counts).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     for result in (repeats.remove_repeats(empty), ngram_join.similar_groups(empty), line_quality.clean_lines(empty),
                    license_templates.scan_licenses(empty), source_mix.mix_sources(source_mix.sized_documents(empty)),
