@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as cl
-from quarry.operators import mentions, threads, words
+from quarry.operators import links, mentions, threads, words
 from quarry.sources.dumps import Ingested, ingest_articles, ingest_postings
 from quarry.sources.sinks import write_counts_text
 from quarry.sources.storage import ensure_checkpoint_dir, materialize
@@ -58,6 +58,19 @@ def refresh_articles_job(spark: SparkSession, stored: DataFrame, dump: DataFrame
     return mentions.ranking_changes(spark, stored, updated, vocab), updated
 
 
+def article_importance_job(spark: SparkSession, dump: DataFrame, folder: str,
+                           mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Parse the article dump and score each page by the pages that name it.
+
+    Writes the parsed dump with its quarantine to ``<folder>/dump`` and the links between pages to
+    ``<folder>/links``. Returns (title, n_links, n_linked_from, score), and the links.
+    """
+    articles = ingest_articles(spark, dump, f"{folder}/dump", mode).rows
+    links.page_links(articles).write.mode(mode).parquet(f"{folder}/links")
+    found = spark.read.parquet(f"{folder}/links")
+    return links.page_scores(articles, found), found
+
+
 def word_count_job(spark: SparkSession, lines: DataFrame, output_folder: str,
                    mode: str = "overwrite", k: int = 10, value_col: str = "value") -> DataFrame:
     """Count words, write every count as '(word,n)' text, return the top ``k``.

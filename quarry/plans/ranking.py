@@ -122,3 +122,9 @@ def refresh_articles_job(spark: SparkSession, root: str) -> DataFrame:
     dump = read_table(spark, root, "article_dump").select("line")
     return jobs.refresh_articles_job(spark, _articles(spark, root), dump, read_vocabulary(spark, root),
                                      run_folder(spark, "refresh_articles_job"))[0]
+
+
+def article_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse ``article_dump``, then score each article by the importance of those that name it."""
+    dump = read_table(spark, root, "article_dump").select("line")
+    return jobs.article_importance_job(spark, dump, run_folder(spark, "article_importance_job"))[0]
