@@ -43,7 +43,6 @@ def test_titles_between_spaces_count(spark):
 
 
 def test_job_scores_every_page_of_the_dump(spark, tiny):
-    dump = parse_article_lines(read_table(spark, tiny, "article_dump").select("line"))
-    parsed = dump[0] if isinstance(dump, tuple) else dump
+    parsed = parse_article_lines(read_table(spark, tiny, "article_dump").select("line"))
     rows = [(r.title, r.text) for r in parsed.select("title", "text").collect() if r.title is not None]
     check(ranking.article_importance_job(spark, tiny), rows)
