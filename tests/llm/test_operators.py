@@ -122,14 +122,14 @@ def plain_log_p(before, context, word, grams, words, n_tokens):
     return math.log10((long[word] - d) / sum(long.values()) + left(long) * shorter if long[word] else left(long) * shorter)
 
 
-@pytest.mark.parametrize("chunk, bucket", [(2_000_000, 2_000_000), (300, 700)])
-def test_trie_scores(docs, texts, chunk, bucket):
+@pytest.mark.parametrize("chunk, bucket, frequent", [(2_000_000, 1_000_000, 1e-6), (300, 700, 3e-3)])
+def test_trie_scores(docs, texts, chunk, bucket, frequent):
     from pyspark.sql import functions as F
     training = F.col("doc_id") % 4 != 1
     again = docs.where("doc_id in (4, 5)").withColumn("doc_id", F.lit(4).cast("long"))  # repeated ids and rows
     rows = docs.unionByName(again).unionByName(again)
     learnt = rows.where(training).select(F.col("text").cast("binary").alias("text"))
-    model, counts = trie_model.train(learnt)
+    model, counts = trie_model.train(learnt, frequent)
     split = lambda t: [*(t or "").lower().split(), None]
     words, grams = Counter(), Counter()
     for r in learnt.collect():
