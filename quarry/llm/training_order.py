@@ -77,16 +77,6 @@ class Encoder:
         return self.bpe.decode([int(i) for i in np.frombuffer(ids, self.dtype) if i != self.end])
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def encoder(ranks: bytes) -> Encoder:
-    """The encoder for a rank file, made once per Python process."""
-    if hash(ranks) not in _ENCODERS:
-        _ENCODERS[hash(ranks)] = Encoder(ranks)
-    return _ENCODERS[hash(ranks)]
-
-
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     """Slot of each index below ``size``: a bijection on 0 .. size - 1.
 
@@ -112,7 +102,8 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE_TOKENS
     """(part, place, doc_ids, tokens): sequences in reading order within each task."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, place, part = encoder(ranks), 0, TaskContext.get().partitionId()
+        # Made for each task: Spark keeps idle Python workers, and later steps need their memory.
+        bpe, place, part = Encoder(ranks), 0, TaskContext.get().partitionId()
         stride, end = length * bpe.dtype.itemsize, np.array([bpe.end], bpe.dtype).tobytes()
         pending, ids = bytearray(), []  # ids: (doc_id, where its tokens end in pending)
         for last, b in _with_last(batches):

@@ -275,6 +275,19 @@ def test_token_shards_round_trip(docs, texts, scratch):
         assert sorted(training_order.permute(np.arange(size), size, 9)) == list(range(size))
 
 
+def test_workers_keep_no_encoder(docs):
+    """Spark keeps idle Python workers, and with them whatever a task leaves in its process."""
+    def encoders(batches):
+        import gc
+        for b in batches:
+            yield b.assign(n=sum(type(o).__name__ == "Encoder" for o in gc.get_objects()))[["n"]]
+
+    for _ in range(3):
+        assert training_order.token_sequences(docs.repartition(8), training_order.read_ranks(), 16).count()
+    rows = docs.repartition(8).select("doc_id").mapInPandas(encoders, "n long").collect()
+    assert rows and not any(r.n for r in rows)
+
+
 def test_training_order_leaves_shard_files(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     stride, stored = 2 * training_order.SEQUENCE_TOKENS, spark.read.parquet(f"{scratch}/documents.parquet")
