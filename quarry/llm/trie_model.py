@@ -10,7 +10,8 @@ quantised.
 
 Every word and every n-gram counts, however rare; the number of buckets grows with the
 corpus, so that one bucket's size does not. Contexts of very common words are divided by
-the word before them. Each task also holds the words that make up a millionth of all
+the word before them; how often each word follows them is counted over all parts first, so
+dividing them changes no score. Each task also holds the words that make up a millionth of all
 tokens, at most 1,000,000; the others are counted in their own bucket or joined with the
 table of all word counts.
 
@@ -49,6 +50,9 @@ BUCKET, CONTEXT, CHUNK = 1_000_000, 500_000, 2_000_000
 # text to learn from); by text, sums of log10 p; known words and base score of words counted in
 # their bucket; words whose own probability is a join away.
 POSITION, SUM, OWN, OPEN = ("u8", "u8", "u8", "i4", "i4"), ("i4", "f4"), ("i4", "i4", "f8"), ("i4", "u8")
+# Pairs with a divided word: its place among these words, context, next word, count; and what the
+# context's other parts count of (context, next word).
+PAIR, ELSEWHERE = ("i4", "u8", "u8", "i4"), ("u8", "u8", "i8")
 
 
 def tokens(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -120,15 +124,20 @@ class Level:
 
     @classmethod
     def build(cls, keys: np.ndarray, c: np.ndarray, n_words: int, n_contexts: int,
-              shorter: np.ndarray | None = None) -> "Level":
+              shorter: np.ndarray | None = None, whole: tuple[np.ndarray, np.ndarray] | None = None) -> "Level":
         """From sorted keys (context * n_words + word) and counts.
 
+        ``whole`` has each context's total and distinct followers where these are not all among
+        the keys, else 0.
+
         With ``shorter``, the words' probabilities after the shorter context, the discounted mass
         goes to them too; without it, the mass is left to words not seen after the context.
         """
         context = keys // n_words
-        total = np.maximum(np.bincount(context, c, n_contexts), 1)
-        types = np.bincount(context, minlength=n_contexts)
+        total, types = np.bincount(context, c, n_contexts), np.bincount(context, minlength=n_contexts)
+        if whole is not None:
+            total, types = (np.where(w > 0, w, x) for w, x in zip(whole, (total, types)))
+        total = np.maximum(total, 1)
         left = np.where(types > 0, DISCOUNT * types / total, 1)  # unseen contexts leave everything
         p = (c - DISCOUNT) / total[context]
         if shorter is not None:
@@ -150,12 +159,17 @@ class Trie:
     """The trigram trie of one bucket, built from numbered contexts and words."""
 
     def __init__(self, context: np.ndarray, before: np.ndarray, word: np.ndarray, c: np.ndarray,
-                 n_contexts: int, n_words: int):
-        """Distinct (context, before, word) n-grams and how often each occurs."""
+                 n_contexts: int, n_words: int, elsewhere: tuple[np.ndarray, np.ndarray, np.ndarray],
+                 whole: tuple[np.ndarray, np.ndarray]):
+        """Distinct (context, before, word) n-grams and how often each occurs.
+
+        ``elsewhere`` are further (context, word, count), ``whole`` as for ``Level.build``.
+        """
         self.size = n_words
-        keys = context * n_words + word
+        keys = np.concatenate([context * n_words + word, elsewhere[0] * n_words + elsewhere[1]])
         at, pair = _distinct(keys)
-        self.pairs = Level.build(keys[at], np.bincount(pair, c), n_words, n_contexts)
+        self.pairs = Level.build(keys[at], np.bincount(pair, np.concatenate([c, elsewhere[2]])), n_words, n_contexts,
+                                 whole=whole)
         keys = context * n_words + before
         at, longer = _distinct(keys)
         self.longer = EliasFano.encode(keys[at], n_contexts * n_words).opened()
@@ -197,12 +211,100 @@ def _unpacked(data: bytes, types: tuple[str, ...]) -> list[np.ndarray]:
     return out
 
 
+def _contexts(word: np.ndarray, c: np.ndarray, other: np.ndarray, context_size: int) -> np.ndarray:
+    """Key of each word with count ``c``; very common words have several, among which ``other`` decides.
+
+    The last bit tells that tasks don't hold the word's count.
+    """
+    parts = 1 + c // context_size
+    split = np.flatnonzero(parts > 1)
+    part = np.zeros(len(word), np.uint64)
+    part[split] = mix(other[split]) % parts[split].astype(np.uint64)
+    return combine(word, part) & ~np.uint64(1) | (c == 0).astype(np.uint64)
+
+
+def _by_bucket(key: np.ndarray, buckets: int, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """(bucket, packed columns) of rows sorted by ``key``."""
+    bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield int(bucket[a]), _packed(*(x[a:b] for x in columns))
+
+
+@dataclass
+class Divided:
+    """Words whose contexts are divided, sorted by hash, with their counts; then totals over all parts by context."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    types: np.ndarray
+
+    @classmethod
+    def of(cls, model: WordModel, context_size: int) -> "Divided":
+        at = (model.counts >= context_size) & (model.words != END)  # nothing follows the end
+        none = np.zeros(0, np.int64)
+        return cls(model.words[at], model.counts[at], none.view(np.uint64), none, none)
+
+    def with_totals(self, rows: pd.DataFrame, context_size: int) -> "Divided":
+        """From (word, n, types): what follows each word, by its place in ``words``."""
+        word = rows["word"].to_numpy(np.int64)
+        parts = 1 + self.counts[word] // context_size
+        place = np.repeat(np.arange(len(word)), parts)
+        part = np.arange(len(place)) - np.repeat(np.cumsum(parts) - parts, parts)
+        contexts = combine(self.words[word[place]], part.astype(np.uint64)) & ~np.uint64(1)
+        order = np.argsort(contexts)
+        n, types = (rows[c].to_numpy(np.int64)[place][order] for c in ("n", "types"))
+        return Divided(self.words, self.counts, contexts[order], n, types)
+
+    def whole(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Total and distinct followers of each context; 0 for undivided ones."""
+        total, types = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64)
+        at, index = HashSet(self.contexts).find(contexts)
+        total[at], types[at] = self.totals[index], self.types[index]
+        return total, types
+
+
+def _followers(divided: Divided, words: HashSet, texts: list[bytes], weight: np.ndarray,
+               context_size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct PAIR columns of some texts, and the sorted keys by which all counts of a pair meet."""
+    found = []
+    for first, t, offsets in tokens(texts):
+        at, index = words.find(t)
+        text = np.searchsorted(offsets, at, "right") - 1
+        before = np.where(at > offsets[text], t[at - 1], END)
+        found.append((index.astype(np.int32), _contexts(t[at], divided.counts[index], before, context_size), t[at + 1],
+                      weight[first + text]))
+    index, context, word, c = (np.concatenate(x) for x in zip(*found))
+    at, number = _distinct(combine(context, word))
+    index, context, word, c = index[at], context[at], word[at], np.bincount(number, c, len(at)).astype(np.int32)
+    key = _contexts(divided.words[index], divided.counts[index], word, context_size)
+    order = np.argsort(key)
+    return key[order], [x[order] for x in (index, context, word, c)]
+
+
+def _elsewhere(packets: list[bytes]) -> tuple[list[np.ndarray], pd.DataFrame]:
+    """ELSEWHERE columns sorted by context, and (word, n, types) of the divided words, from all counts of some pairs."""
+    index, context, word, c = (np.concatenate(x) for x in zip(*(_unpacked(p, PAIR) for p in packets)))
+    at, number = _distinct(combine(context, word))
+    index, context, word, c = index[at], context[at], word[at], np.bincount(number, c).astype(np.int64)
+    at, pair = _distinct(combine(index.astype(np.uint64), word))
+    n = np.bincount(pair, c).astype(np.int64)
+    rest = n[pair] - c
+    order = np.argsort(context)
+    order = order[rest[order] > 0]
+    followers = pd.DataFrame({"word": index[at], "n": n, "types": (n > 0).astype(np.int64)})
+    return [x[order] for x in (context, word, rest)], followers.groupby("word", as_index=False).sum()
+
+
 def _positions(model: WordModel, words: HashSet, texts: list[bytes], weight: np.ndarray,
                context_size: int) -> tuple[list[np.ndarray], dict[str, np.ndarray]]:
     """Columns of the positions after each text's first token, sorted by context, and figures of every text.
 
-    The last bit of a context tells that tasks don't hold its word's count. Its bucket then
-    knows the count, because every word but the end token precedes one other token.
+    Where tasks don't hold the count of a context's word, its bucket knows it, because every
+    word but the end token precedes one other token.
     """
     below = model.n_tokens + model.n_types + 1
     found, figures = [], []
@@ -213,11 +315,7 @@ def _positions(model: WordModel, words: HashSet, texts: list[bytes], weight: np.
         inner[starts] = False
         at = np.flatnonzero(inner)
         before = np.where(inner[at - 1], t[at - 2], END)
-        parts = 1 + c[at - 1] // context_size
-        split = np.flatnonzero(parts > 1)
-        part = np.zeros(len(at), np.uint64)
-        part[split] = mix(before[split]) % parts[split].astype(np.uint64)
-        context = combine(t[at - 1], part) & ~np.uint64(1) | (c[at - 1] == 0).astype(np.uint64)
+        context = _contexts(t[at - 1], c[at - 1], before, context_size)
         found.append((context, before, t[at], text[at], weight[text[at]]))
         figures.append((np.diff(offsets), np.add.reduceat((c > 0).astype(np.int64), starts),
                         np.add.reduceat(np.where(c > 0, np.log10((c + 1) / below), 0), starts),
@@ -228,9 +326,12 @@ def _positions(model: WordModel, words: HashSet, texts: list[bytes], weight: np.
             dict(zip(("n_tokens", "known", "base", "log_p"), (np.concatenate(x) for x in zip(*figures)))))
 
 
-def _look_up(model: WordModel, packets: list[bytes], block_size: int) -> Iterator[tuple[bytes, bytes, bytes]]:
+def _look_up(model: WordModel, divided: Divided, packets: list[bytes], elsewhere: list[bytes],
+             block_size: int) -> Iterator[tuple[bytes, bytes, bytes]]:
     """Results of each packet of one bucket, packed as SUM, OWN and OPEN columns.
 
+    ``elsewhere`` has the counts of the bucket's pairs in other parts of divided contexts.
+
     Positions are reduced to distinct n-grams block by block, so that a context of any size fits in memory.
     """
     sizes = [zstandard.frame_content_size(p) // 32 for p in packets]
@@ -250,10 +351,14 @@ def _look_up(model: WordModel, packets: list[bytes], block_size: int) -> Iterato
         numbers = [place[e - len(g[0]):e][n] for e, g, n in zip(ends, grams, numbers)]
     del grams, key
     at, context = _distinct(context_key)
-    n_contexts, seen = len(at), c > 0
-    at, ids = _distinct(np.concatenate([before_key, word_key]))
+    contexts, seen = context_key[at], c > 0
+    keys = np.concatenate([before_key, word_key])
+    at, ids = _distinct(keys)
     before, word = np.split(ids, 2)
-    trie = Trie(*(x[seen] for x in (context, before, word)), c[seen].astype(np.int64), n_contexts, len(at))
+    pairs = [np.concatenate(x) for x in zip(*(_unpacked(p, ELSEWHERE) for p in [_packed(), *elsewhere]))]
+    trie = Trie(*(x[seen] for x in (context, before, word)), c[seen].astype(np.int64), len(contexts), len(at),
+                (np.searchsorted(contexts, pairs[0]), np.searchsorted(keys[at], pairs[1]), pairs[2]), divided.whole(contexts))
+    del keys, pairs
     log_p, alone = trie.log_p(context, before, word)
     at = np.flatnonzero(alone)
     held = model.counted(HashSet(model.words), word_key[at])
@@ -307,27 +412,43 @@ def score_texts(docs: DataFrame, training: Column, model: WordModel, counts: Dat
     independent words with add-one smoothing.
     """
     buckets = 1 + model.n_tokens // bucket_size
+    divided = Divided.of(model, context_size)
+
+    def distinct_texts(rows: pd.DataFrame) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """Each row's text by number, the texts, and how many of each one's rows to learn from."""
+        text, distinct = pd.factorize(rows["text"].to_numpy())  # equal texts are sent once
+        return text, list(distinct), np.bincount(text, rows["training"], len(distinct)).astype(np.int32)
+
+    def send_followers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = HashSet(divided.words)
+        for rows in _chunks(batches, chunk_size):
+            _, texts, weight = distinct_texts(rows)
+            key, columns = _followers(divided, words, texts, weight, context_size)
+            yield pd.DataFrame(_by_bucket(key, buckets, columns), columns=["bucket", "data"])
+
+    def count_followers(rows: pd.DataFrame) -> pd.DataFrame:
+        columns, followers = _elsewhere(list(rows["data"]))
+        return pd.concat([followers, pd.DataFrame(_by_bucket(columns[0], buckets, columns), columns=["bucket", "data"])]
+                         ).reindex(columns=["word", "n", "types", "bucket", "data"]).astype(dict.fromkeys(
+                             ("word", "n", "types", "bucket"), "Int64"))
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each chunk's positions by bucket, and one row with the figures of its documents."""
         words, task = HashSet(model.words), TaskContext.get().partitionId()
         for k, rows in enumerate(_chunks(batches, chunk_size)):
             chunk = (task << 20) + k
-            text, distinct = pd.factorize(rows["text"].to_numpy())  # equal texts are sent once
-            weight = np.bincount(text, rows["training"], len(distinct)).astype(np.int32)
-            columns, figures = _positions(model, words, list(distinct), weight, context_size)
+            text, texts, weight = distinct_texts(rows)
+            columns, figures = _positions(model, words, texts, weight, context_size)
             yield pd.DataFrame({"bucket": [-1 - chunk], "chunk": [chunk], "data": [zstandard.compress(pickle.dumps(
                 (rows["doc_id"].tolist(), text, figures)), 3)]})
-            bucket = ((columns[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a < b:
-                    yield pd.DataFrame({"bucket": [bucket[a]], "chunk": [chunk], "data": [_packed(*(x[a:b] for x in columns))]})
+            for bucket, data in _by_bucket(columns[0], buckets, columns):
+                yield pd.DataFrame({"bucket": [bucket], "chunk": [chunk], "data": [data]})
 
     def look_up(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iloc[0] < 0:
             return rows[["chunk"]].assign(figures=rows["data"], sums=None, own=None, open=None)
-        sums, own, rest = zip(*_look_up(model, list(rows["data"]), 2 * bucket_size))
+        elsewhere, rows = rows["data"][rows["chunk"] < 0], rows[rows["chunk"] >= 0]
+        sums, own, rest = zip(*_look_up(model, divided, list(rows["data"]), list(elsewhere), 2 * bucket_size))
         return rows[["chunk"]].assign(figures=None, sums=sums, own=own, open=rest)
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -350,9 +471,18 @@ def score_texts(docs: DataFrame, training: Column, model: WordModel, counts: Dat
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
+    followers = None
+    if len(divided.words):
+        followers = written(rows.mapInPandas(send_followers, "bucket long, data binary").groupBy("bucket").applyInPandas(
+            count_followers, "word long, n long, types long, bucket long, data binary"), "followers")
+        divided = divided.with_totals(followers.where("word is not null").groupBy("word").agg(
+            F.sum("n").alias("n"), F.sum("types").alias("types")).toPandas(), context_size)  # at most a row per divided word
+    sent = rows.mapInPandas(send, "bucket long, chunk long, data binary")
+    if followers is not None:
+        sent = sent.unionByName(followers.where("bucket is not null").select(
+            "bucket", F.lit(-1).cast("long").alias("chunk"), "data"))
     held = written(
-        rows.mapInPandas(send, "bucket long, chunk long, data binary")
-        .groupBy("bucket").applyInPandas(look_up, "chunk long, figures binary, sums binary, own binary, open binary")
+        sent.groupBy("bucket").applyInPandas(look_up, "chunk long, figures binary, sums binary, own binary, open binary")
         .groupBy("chunk").applyInPandas(gather, "row long, doc_id long, n_tokens long, n_known long, base_score double, "
                                                 "log_p double, open array<long>"), "scored_documents")
     c = F.coalesce("c", F.lit(0))

@@ -156,14 +156,14 @@ def test_trie_scores(docs, texts, chunk, bucket, frequent):
 
 
 def test_common_contexts_are_divided(docs):
-    """The words before a common word then decide what it predicts; nothing else changes."""
+    """This spreads them over the cluster; no score changes."""
     from pyspark.sql import functions as F
     model, counts = trie_model.train(docs.select(F.col("text").cast("binary").alias("text")))
     whole, divided = ({r.doc_id: r for r in trie_model.score_texts(docs, F.lit(True), model, counts, size).collect()}
                       for size in (10 ** 6, 3))
     for i, r in whole.items():
         assert divided[i].n_known == r.n_known and divided[i].base_score == pytest.approx(r.base_score)
-        assert divided[i].score <= 0 and abs(divided[i].score - r.score) <= 0.5 * r.n_tokens
+        assert divided[i].score <= 0 and divided[i].score == pytest.approx(r.score, rel=1e-5)
 
 
 def test_leaks_of_edited_copies(spark, docs, texts):
