@@ -46,3 +46,12 @@ def test_job_scores_every_page_of_the_dump(spark, tiny):
     parsed = parse_article_lines(read_table(spark, tiny, "article_dump").select("line"))
     rows = [(r.title, r.text) for r in parsed.select("title", "text").collect() if r.title is not None]
     check(ranking.article_importance_job(spark, tiny), rows)
+
+
+def test_titles_of_many_lengths_in_a_long_text(spark):
+    """The work depends on the titles that may occur, not on every run of words as long as a title."""
+    words = [f"w{i}" for i in range(20_000)]
+    inside = [" ".join(words[9 * n:10 * n]) for n in range(1, 200)]
+    rows = [("Long", " ".join(words)), *((t, None) for t in inside), ("w7 w9", None), ("absent w5", None)]
+    found = links.page_links(spark.createDataFrame(rows, "title string, text string")).collect()
+    assert sorted(tuple(r) for r in found) == sorted(("Long", t) for t in inside)
