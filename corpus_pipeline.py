@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import contamination, ngram_join, source_mix, toxicity, training_order
-from quarry.llm.stored import read_documents, written
+from quarry.llm.stored import BATCH_LIMIT, read_documents, written
 from quarry.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``rejected``, which are few; Spark picks the join by their stored size."""
-    return docs.join(written(rejected.select("doc_id").distinct(), "rejected_documents"), "doc_id", "left_anti")
+    ids = written(rejected.select("doc_id").distinct(), "rejected_documents", BATCH_LIMIT)
+    return docs.join(ids, "doc_id", "left_anti")
 
 
 # What tells documents apart where the id is null.

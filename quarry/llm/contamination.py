@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import read_documents
+from quarry.llm.stored import BATCH_LIMIT, read_documents, session_settings
 from quarry.llm.word_hash import PLAIN_WORDS, HashSet, hash_buffer, hash_texts, ngrams
 from quarry.sources.tables import read_table
 
@@ -80,8 +80,9 @@ def _document_frequency(rows: DataFrame, grams: HashSet) -> np.ndarray:
 
     out = np.zeros(len(grams.values), np.int64)
     counts = rows.select("text").mapInPandas(counted, "gram long, df long").groupBy("gram").agg(F.sum("df").alias("df"))
-    for r in counts.collect():  # a row per trigram of the block at most
-        out[r.gram] = r.df
+    with session_settings(rows.sparkSession, BATCH_LIMIT):
+        for r in counts.collect():  # a row per trigram of the block at most
+            out[r.gram] = r.df
     return out
 
 

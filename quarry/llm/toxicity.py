@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.evidence import likelihood_ratio
-from quarry.llm.stored import read_documents, written
+from quarry.llm.stored import BATCH_LIMIT, read_documents, written
 from quarry.llm.word_hash import CHUNK, PLAIN_WORDS, HashSet, hash_buffer
 from quarry.sources.tables import read_table
 
@@ -207,7 +208,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column | None =
                                     "uses": [[*zip(sentence.tolist(), words.view(np.int64).tolist())]]})
 
     texts = written(rows.mapInPandas(
-        sentences, "doc_id long, toxic int, sentences long, uses array<struct<sentence:long,word:long>>"), "labelled_texts")
+        sentences, "doc_id long, toxic int, sentences long, uses array<struct<sentence:long,word:long>>"), "labelled_texts",
+        BATCH_LIMIT)
     documents = texts.select("doc_id", "toxic", "sentences").toPandas().sort_values("doc_id", ignore_index=True)
     n = {c: int((documents["toxic"] == c).sum()) for c in (0, 1)}
     documents["weight"] = documents["toxic"].map({c: total[c] / max(n[c], 1) for c in total})
@@ -245,9 +247,10 @@ def toxicity_of(text: Column, model: SentenceModel) -> Column:
     """The score alone, as a column beside any others."""
     scored = _scorer(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([scored(*sentence_words(t or b""))[0] for t in texts], dtype="float64")
+    # Arrow hands over one text at a time; a pandas column would hold copies of a whole batch.
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([scored(*sentence_words(t.as_py() or b""))[0] for t in texts], pa.float64())
 
     return score(text.cast("binary"))
 

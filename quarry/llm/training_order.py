@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import read_documents, written
+from quarry.llm.stored import BATCH_LIMIT, read_documents, written
 from quarry.llm.word_hash import mix
 from quarry.sources.storage import run_folder
 
@@ -146,7 +146,7 @@ def in_training_order(docs: DataFrame, ranks: bytes, key: int = 42, length: int
     ``offset`` is the byte offset of the record in its shard; ``tokens`` holds
     ``length`` ids of 16 bits, or of 32 for a vocabulary over 65,535.
     """
-    table = written(token_sequences(docs, ranks, length), "token_sequences")
+    table = written(token_sequences(docs, ranks, length), "token_sequences", BATCH_LIMIT)
     parts = table.groupBy("part").count().orderBy("part").collect()  # a row per input task
     starts, size = {}, 0
     for r in parts:
@@ -158,6 +158,8 @@ def in_training_order(docs: DataFrame, ranks: bytes, key: int = 42, length: int
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), size, key))
 
+    # Else a filter on the shard computes the slot once more, in a second Python worker beside the first.
+    slot = slot.asNondeterministic()
     shards = max(1, -(-size // shard_sequences))
     stride = F.octet_length("tokens")
     return (table.join(F.broadcast(first), "part")  # a row per input task

@@ -288,6 +288,28 @@ def test_workers_keep_no_encoder(docs):
     assert rows and not any(r.n for r in rows)
 
 
+def test_near_copies_send_workers_few_texts_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        for b in batches:
+            ids = b["doc_id"]
+            yield b.assign(n_shingles=b["text"].str.len().sum(), digest=[str(i).encode() for i in ids],
+                           regions=[[i] for i in ids])[["doc_id", "n_shingles", "digest", "regions"]]
+
+    monkeypatch.setattr(ngram_join, "_described", lambda rows, n, linked: rows.mapInPandas(
+        sizes, "doc_id long, n_shingles long, digest binary, regions array<long>"))
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    long_texts = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 600) AS text")
+    assert 0 < ngram_join.similar_groups(long_texts).agg({"n_shingles": "max"}).first()[0] < 3 << 20
+    assert spark.conf.get(limit) == before
+
+
+def test_a_task_needs_one_worker_for_slots(docs, capsys):
+    ordered = training_order.in_training_order(docs, training_order.read_ranks(), 42, 16, 8)
+    ordered.where("shard % 3 = 1").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_training_order_leaves_shard_files(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     stride, stored = 2 * training_order.SEQUENCE_TOKENS, spark.read.parquet(f"{scratch}/documents.parquet")
