find_phrases_job: shuffle each word pair once, and only rare words to their totals

Symptom: find_phrases_job shuffled 570 MB for 0.03 GB of text lines.
Evidence: Pairs were shuffled to be counted, again to add the pairs across line ends, and twice more to join the totals of their first and second words.
Fix: Pairs inside lines and across line ends are counted together. Totals of common words, whose number has a fixed limit at any text size, are broadcast; only pairs with a rarer word are shuffled to their totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 1016 s, shuffle 4.43 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.61 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4188 -> 3115 s, shuffle 20.36 -> 14.61 GB, spill 4.61 -> 0.00 GB, read 3.25 -> 3.13 GB, longest task 80 -> 33 s, peak JVM execution memory of a task 1111 -> 1007 MB; with hot keys, at 1 GB of input CPU 1107 -> 863 s, shuffle 4.43 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.61 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -19,6 +19,8 @@ from quarry.sources.tables import Vocabulary
 
 # Lines of one file whose neighbouring words one task puts in order.
 LINES_PER_CHUNK = 100_000
+# A word in at least one of so many pairs is common. At most so many words are.
+COMMON_WORDS = 200_000
 
 
 def _words(text: Column, stop_words: tuple[str, ...] = ()) -> Column:
@@ -83,41 +85,50 @@ def neighbour_counts(lines: DataFrame, skip: tuple[str, ...] = DEFAULT_STOP_WORD
                      lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """(first_word, second_word, n): how often two words follow each other in a file, across line ends too.
 
-    Pairs inside lines are counted at once. Of each line only its first and last word
-    are put in order, in chunks of lines, then chunk after chunk, so that a very long
-    file is not one task's work.
+    Of each line only its first and last word are put in order, in chunks of lines, then
+    chunk after chunk, so that a very long file is not one task's work. Pairs inside lines
+    and across their ends are counted together, so each pair is shuffled once.
     """
-    words = _words(F.col("value"))
-    inside = F.transform(F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))), lambda w, i: F.struct(
-        F.get("words", i).alias("first_word"), w.alias("second_word"), F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no")))
-    ends = F.struct(F.get("words", F.lit(0)).alias("first_word"), F.element_at("words", -1).alias("second_word"),
-                    "file_name", "line_no")
-    counted = materialize(
-        first_deliveries(lines).select("file_name", F.col("line_no").cast("int"), words.alias("words"))
-        .where(F.size("words") > 0).select(F.explode(F.array_append(inside, ends)).alias("p")).select("p.*")
-        .groupBy("first_word", "second_word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n")))
-    edges = counted.where("file_name IS NOT NULL").withColumn("chunk", F.floor(F.col("line_no") / lines_per_chunk))
+    split = materialize(first_deliveries(lines)
+                        .select("file_name", F.col("line_no").cast("int"), _words(F.col("value")).alias("words"))
+                        .where(F.size("words") > 0))
+    # A line stored twice has one place in its file.
+    edges = split.select(
+        "file_name", "line_no", F.floor(F.col("line_no") / lines_per_chunk).alias("chunk"),
+        F.get("words", F.lit(0)).alias("first_word"), F.element_at("words", -1).alias("second_word"),
+    ).repartition("file_name", "chunk").distinct()
     chunks = edges.groupBy("file_name", "chunk").agg(F.min_by("first_word", "line_no").alias("first_word"),
                                                      F.max_by("second_word", "line_no").alias("second_word"))
 
     def joints(ends_in_order: DataFrame, by: list[str], order: str) -> DataFrame:
         before = F.lag("second_word").over(Window.partitionBy(*by).orderBy(order))
-        return ends_in_order.select(before.alias("first_word"), F.col("first_word").alias("second_word"),
-                                    F.lit(1).cast("long").alias("n")).where("first_word IS NOT NULL")
+        return ends_in_order.select(before.alias("first_word"), F.col("first_word").alias("second_word")).where(
+            "first_word IS NOT NULL")
 
-    pairs = (counted.where("file_name IS NULL").select("first_word", "second_word", "n")
+    inside = F.transform(F.slice("words", F.lit(2), F.size("words") - 1), lambda w, i: F.struct(
+        F.get("words", i).alias("first_word"), w.alias("second_word")))
+    pairs = (split.select(F.explode(inside).alias("p")).select("p.*")
              .union(joints(edges, ["file_name", "chunk"], "line_no")).union(joints(chunks, ["file_name"], "chunk")))
     return (pairs.where(~F.col("first_word").isin(*skip) & ~F.col("second_word").isin(*skip))
-            .groupBy("first_word", "second_word").agg(F.sum("n").alias("n")))
+            .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def phrases(pairs: DataFrame) -> DataFrame:
-    """(first_word, second_word, n, score): pairs of ``neighbour_counts`` that stand together more often than chance."""
+def phrases(pairs: DataFrame, common: int = COMMON_WORDS) -> DataFrame:
+    """(first_word, second_word, n, score): pairs of ``neighbour_counts`` that stand together more often than chance.
+
+    Most pairs consist of common words. Words that begin or end at least one in ``common``
+    pairs are at most ``common``, however long the text, so their totals go to every task;
+    only pairs with a rarer word are shuffled to the totals of their words.
+    """
     pairs = materialize(pairs)
     total = pairs.agg(F.sum("n")).first()[0] or 0
-    compared = (pairs.join(pairs.groupBy("first_word").agg(F.sum("n").alias("n_first")), "first_word")
-                .join(pairs.groupBy("second_word").agg(F.sum("n").alias("n_second")), "second_word"))
+    firsts = materialize(pairs.groupBy("first_word").agg(F.sum("n").alias("n_first")))
+    seconds = materialize(pairs.groupBy("second_word").agg(F.sum("n").alias("n_second")))
+    looked_up = (pairs.join(F.broadcast(firsts.where(F.col("n_first") * common >= total)), "first_word", "left")
+                 .join(F.broadcast(seconds.where(F.col("n_second") * common >= total)), "second_word", "left"))
+    both_common = F.col("n_first").isNotNull() & F.col("n_second").isNotNull()
+    rarer = looked_up.where(~both_common).select("first_word", "second_word", "n")
+    compared = looked_up.where(both_common).unionByName(rarer.join(firsts, "first_word").join(seconds, "second_word"))
     # The second word after the first one, against the second word after any other.
     table = (F.col("n"), F.col("n_first"), F.col("n_second") - F.col("n"), F.lit(total) - F.col("n_first"))
     return compared.where(occurs_more(*table)).select(

@@ -65,6 +65,38 @@ def test_neighbours_across_lines(spark, chunk):
     assert {(r.first_word, r.second_word): r.n for r in pairs.collect()} == want
 
 
+def test_a_line_stored_twice_has_one_place_in_its_file(spark):
+    landed = dt.datetime(2026, 1, 5, tzinfo=UTC)
+    rows = [("a", 1, landed, "one two"), ("a", 1, landed, "one two"), ("a", 2, landed, "three"), ("a", 3, landed, " ")]
+    pairs = keyness.neighbour_counts(spark.createDataFrame(rows, LINES))
+    assert {(r.first_word, r.second_word): r.n for r in pairs.collect()} == {("one", "two"): 2, ("two", "three"): 1}
+    assert keyness.neighbour_counts(spark.createDataFrame([], LINES)).count() == 0
+
+
+@pytest.mark.parametrize("common", [1, 8, 1000])
+def test_phrases_of_common_and_rare_words(spark, common):
+    words = "of a of b of a c d of a b c a d of e f g e f of a".split()
+    counts = Counter(zip(words, words[1:]))
+    first, second, total = Counter(words[:-1]), Counter(words[1:]), len(words) - 1
+    want = {(u, v): (n, pytest.approx(ratio(n, first[u], second[v] - n, total - first[u])))
+            for (u, v), n in counts.items() if n * total > first[u] * second[v]}
+    pairs = spark.createDataFrame([(u, v, n) for (u, v), n in counts.items()], "first_word string, second_word string, n long")
+    assert {(r.first_word, r.second_word): (r.n, r.score) for r in keyness.phrases(pairs, common).collect()} == want
+    assert keyness.phrases(pairs.limit(0), common).count() == 0
+
+
+def test_pairs_of_common_words_stay_in_place(spark):
+    pairs = spark.createDataFrame([("of", "a", 3), ("a", "of", 2)], "first_word string, second_word string, n long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = keyness.phrases(pairs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    unshuffled = plan[plan.index("Union"):plan.index("SortMergeJoin")]
+    assert "BroadcastHashJoin" in unshuffled and "hashpartitioning" not in unshuffled
+
+
 def test_article_refresh_changes_nothing_the_second_time(spark, scratch):
     stored = spark.createDataFrame([("A", "Java"), ("A", "Java old"), ("B", "Scala"), ("", "Java"), ("", "Scala"), ("", None)],
                                    "title string, text string")
