@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from quarry.llm import (contamination, license_templates, line_quality, ngram_join, repeats, source_mix, toxicity,
-                        training_order, trie_model, virtual_slots)
+from quarry.llm import (contamination, license_templates, line_quality, ngram_join, repeats, source_mix, stored,
+                        toxicity, training_order, trie_model, virtual_slots)
 from quarry.llm.elias_fano import EliasFano
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_words long, score double"
@@ -81,6 +81,23 @@ def test_jaccard_groups(docs, texts):
         assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_shuffle_few_texts_that_they_do_not_compare(docs, monkeypatch):
+    plans = {}
+
+    def planned(df, name, settings=None):
+        with stored.session_settings(df.sparkSession, (settings or {}) | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored.written(df, name, settings)
+
+    monkeypatch.setattr(ngram_join, "written", planned)
+    once = Counter(map(tuple, ngram_join.similar_groups(docs).collect()))
+    assert all("might_contain" in plans[name] for name in ("home_links", "boundary_texts"))
+    monkeypatch.undo()
+    # Every document stored twice: the same groups, each row twice.
+    twice = Counter(map(tuple, ngram_join.similar_groups(docs.union(docs)).collect()))
+    assert twice == once + once
+
+
 def test_pivot_regions_lose_no_link():
     rng = np.random.default_rng(3)
     base = [rng.choice(10 ** 6, 60, replace=False) for _ in range(60)]
